@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter import schema as S
+from fleetmeter.functions.partitioning import spread
 
 PASS_KEY = ("deployment_id", "model_id", "ts")
 DEFAULT_GPU_MODEL = "NVIDIA L4"
@@ -72,7 +73,7 @@ def scrape_lines(scrapes: DataFrame) -> DataFrame:
     """Every line of every distinct scrape row, parsed. Rows that are not samples keep NULL
     metric and value, so a scrape pass with empty bodies still yields its key."""
     rows = scrapes.select(*S.SCRAPE_SCHEMA.fieldNames()).dropDuplicates()
-    exploded = rows.select(*PASS_KEY, "source", F.posexplode(F.split("body", "\n")).alias("pos", "raw"))
+    exploded = spread(rows).select(*PASS_KEY, "source", F.posexplode(F.split("body", "\n")).alias("pos", "raw"))
     line = F.regexp_replace("raw", r"^\s+|\s+$", "")
     m = F.regexp_extract(line, SAMPLE_LINE, 1)
     value = _parse_value(F.regexp_extract(line, SAMPLE_LINE, 3))
