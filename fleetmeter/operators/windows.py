@@ -55,10 +55,15 @@ def window_metrics(telemetry: DataFrame, size_s: int = S.WINDOW_SECONDS, dedup:
 
     Columns: key..., window_start_ms, window_start, avg_gpu_util, gen_tokens_win,
     prompt_tokens_win, energy_joules_win, joules_per_1k_tokens."""
-    rows = dedup_records(telemetry) if dedup else telemetry
     size_ms = size_s * 1000
-    out = rows.groupBy(*key, window_start_ms("ts", size_ms).alias("window_start_ms")).agg(
-        *window_gauges_and_counters(size_s))
+    rows = telemetry.withColumn("window_start_ms", window_start_ms("ts", size_ms))
+    if dedup:
+        # One hash shuffle on (series, window) serves both the exact-repeat removal and the
+        # window aggregate: repeats share their window, and a hot series still spreads over
+        # tasks window by window.
+        rows = rows.select(*S.TELEMETRY_COLUMNS, "window_start_ms").repartition(*key, "window_start_ms")
+        rows = rows.dropDuplicates()
+    out = rows.groupBy(*key, "window_start_ms").agg(*window_gauges_and_counters(size_s))
     return out.select(
         *key,
         "window_start_ms",
