@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a batch input that has fewer partitions than the cluster has
-    cores, so CPU-heavy parsing of a few large files still uses every core. Inputs that already
-    have enough partitions (the large case) and streams are left as they are: no shuffle."""
-    if df.isStreaming:
-        return df
+def spread(df: DataFrame, streams: bool = True) -> DataFrame:
+    """Spreads CPU-heavy parsing over every core.
+
+    A batch input with fewer partitions than the cluster has cores is round-robin
+    repartitioned; one that already has enough (the large case) is left alone, so no shuffle.
+    A stream's micro-batch is repartitioned when `streams` is true, since file streams over a
+    few files arrive as a few partitions; pass False for sources that are already wide."""
     cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores) if streams else df
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
