@@ -2,8 +2,8 @@
 
 Parsing uses built-in functions only (split, posexplode, regular expressions and higher-order
 array functions), so it runs inside the scan's tasks with whole-stage code generation. The
-record assembly is two aggregations: per (scrape pass, source, metric), which the map-side
-partial aggregate shrinks to one row per metric and body, then per scrape pass.
+record assembly is two aggregations, per (scrape pass, source, metric) and per scrape pass,
+both served by one hash shuffle of the scrape rows on the pass key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter import schema as S
-from fleetmeter.functions.partitioning import spread
 
 PASS_KEY = ("deployment_id", "model_id", "ts")
 DEFAULT_GPU_MODEL = "NVIDIA L4"
@@ -53,13 +52,18 @@ UUID_LABELS = ("UUID", "uuid")
 
 
 def _labels_map(text: Column) -> Column:
-    """Label text to a map; quoted \\" and \\\\ unescaped; a repeated name keeps its last value."""
+    """Label text to a map; quoted \\" and \\\\ unescaped; a repeated name keeps its last value.
+
+    The array lambdas (unescaping, last-wins) only run for the rare label texts that need
+    them: one with a backslash, or with a repeated name."""
     names = F.regexp_extract_all(text, F.lit(LABEL_PAIR), 1)
     raw = F.regexp_extract_all(text, F.lit(LABEL_PAIR), 2)
-    values = F.transform(raw, lambda v: F.regexp_replace(v, r"\\(.)", "$1"))
+    values = F.when(F.instr(text, "\\") > 0,
+                    F.transform(raw, lambda v: F.regexp_replace(v, r"\\(.)", "$1"))).otherwise(raw)
     entries = F.transform(names, lambda n, i: F.struct(n.alias("k"), values[i].alias("v")))
     last_only = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["k"]))
-    return F.map_from_entries(last_only)
+    distinct = F.size(F.array_distinct(names)) == F.size(names)
+    return F.when(distinct, F.map_from_arrays(names, values)).otherwise(F.map_from_entries(last_only))
 
 
 def _parse_value(token: Column) -> Column:
@@ -72,17 +76,28 @@ def _parse_value(token: Column) -> Column:
 def scrape_lines(scrapes: DataFrame) -> DataFrame:
     """Every line of every distinct scrape row, parsed. Rows that are not samples keep NULL
     metric and value, so a scrape pass with empty bodies still yields its key."""
-    rows = scrapes.select(*S.SCRAPE_SCHEMA.fieldNames()).dropDuplicates()
-    exploded = spread(rows).select(*PASS_KEY, "source", F.posexplode(F.split("body", "\n")).alias("pos", "raw"))
+    spark = scrapes.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # One hash shuffle on the scrape pass serves the repeat removal and both aggregation levels
+    # of `assemble_telemetry`; a fixed partition count keeps the text parsing on every core.
+    rows = (scrapes.select(*S.SCRAPE_SCHEMA.fieldNames()) if scrapes.isStreaming else
+            scrapes.select(*S.SCRAPE_SCHEMA.fieldNames()).repartition(parts, *PASS_KEY)).dropDuplicates()
+    exploded = rows.select(*PASS_KEY, "source", F.posexplode(F.split("body", "\n")).alias("pos", "raw"))
     line = F.regexp_replace("raw", r"^\s+|\s+$", "")
-    m = F.regexp_extract(line, SAMPLE_LINE, 1)
-    value = _parse_value(F.regexp_extract(line, SAMPLE_LINE, 3))
-    is_sample = (line != "") & ~line.startswith("#") & line.rlike(SAMPLE_LINE) & value.isNotNull()
-    return exploded.select(
+    # Blank and comment lines never reach the sample pattern; a non-matching line extracts an
+    # empty name (the name is required by the pattern).
+    candidate = (line != "") & ~line.startswith("#")
+    staged = exploded.select(
         *PASS_KEY, "source", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.when(is_sample, m).alias("metric"),
-        F.when(is_sample, _labels_map(F.regexp_extract(line, SAMPLE_LINE, 2))).alias("labels"),
-        F.when(is_sample, value).alias("value"))
+        F.when(candidate, F.regexp_extract(line, SAMPLE_LINE, 1)).alias("_name"),
+        F.when(candidate, F.regexp_extract(line, SAMPLE_LINE, 2)).alias("_labels"),
+        F.when(candidate, _parse_value(F.regexp_extract(line, SAMPLE_LINE, 3))).alias("_value"))
+    is_sample = (F.col("_name") != "") & F.col("_value").isNotNull()
+    return staged.select(
+        *PASS_KEY, "source", "line_no",
+        F.when(is_sample, F.col("_name")).alias("metric"),
+        F.when(is_sample, _labels_map(F.col("_labels"))).alias("labels"),
+        F.when(is_sample, F.col("_value")).alias("value"))
 
 
 def explode_samples(scrapes: DataFrame) -> DataFrame:
