@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter import schema as S
+from fleetmeter.functions.rows import keep_rows
 
 PASS_KEY = ("deployment_id", "model_id", "ts")
 DEFAULT_GPU_MODEL = "NVIDIA L4"
@@ -102,7 +103,8 @@ def scrape_lines(scrapes: DataFrame) -> DataFrame:
 
 def explode_samples(scrapes: DataFrame) -> DataFrame:
     """One row per sample line: metric name, label map and numeric value."""
-    return scrape_lines(scrapes).where(F.col("metric").isNotNull())
+    lines = scrape_lines(scrapes)
+    return keep_rows(lines, F.col("metric").isNotNull(), lines.columns)
 
 
 def assemble_telemetry(lines: DataFrame, gpu_model: str = DEFAULT_GPU_MODEL) -> DataFrame:

@@ -21,8 +21,10 @@ def merge_distinct(spark: SparkSession, records: DataFrame, path: str) -> DataFr
     """Merges the distinct records into the deduplicated table at `path`, so that a rerun adds no
     rows. The table is partitioned by UTC event date and hour; only the partitions the new
     records touch are compared, which dynamic partition pruning enforces in the anti-join."""
-    staged = with_lake_partitions(records.select(*S.TELEMETRY_COLUMNS).dropDuplicates(),
-                                  F.floor(F.col("ts") / 1000))
+    # One hash shuffle on (hour, series) serves the dedup (repeats share all of these) and
+    # leaves each task a few hour folders to write, with hot deployments split by GPU.
+    staged = (with_lake_partitions(records.select(*S.TELEMETRY_COLUMNS), F.floor(F.col("ts") / 1000))
+              .repartition(*LAKE_PARTITIONS, *S.SERIES_KEY).dropDuplicates())
     cols = [*S.TELEMETRY_COLUMNS, *LAKE_PARTITIONS]
     if path_exists(spark, path):
         existing = spark.read.schema(_with_partitions_last(staged)).parquet(path)
