@@ -47,10 +47,9 @@ _OUT = T.StructType([
 ])
 
 
-def fit_predict(y: np.ndarray, slots: np.ndarray, target_slot: int, period: int = PERIOD,
-                order: int = AR_ORDER) -> tuple[float, float, int] | None:
-    """Fits the model on history `y` (time order) and predicts the next value in
-    `target_slot`. Returns (forecast, in-sample rmse, number of errors) or None."""
+def fit_model(y: np.ndarray, slots: np.ndarray, period: int = PERIOD, order: int = AR_ORDER):
+    """Fits the model on history `y` (time order). Returns (level, seasonal, coef, remainder
+    tail, rmse, number of errors), or None when the history is too short."""
     n = len(y)
     if n < period + order + 3:
         return None
@@ -60,11 +59,9 @@ def fit_predict(y: np.ndarray, slots: np.ndarray, target_slot: int, period: int
     trend = (csum[idx] - csum[idx - period]) / period
     detr = y[idx] - trend
     s = slots[idx]
-    seasonal = np.zeros(period)
-    for k in range(period):
-        sel = detr[s == k]
-        if sel.size:
-            seasonal[k] = sel.mean()
+    counts = np.bincount(s, minlength=period)
+    sums = np.bincount(s, weights=detr, minlength=period)
+    seasonal = np.divide(sums, counts, out=np.zeros(period), where=counts > 0)
     rem = detr - seasonal[s]
     if rem.size <= order + 1:
         return None
@@ -76,9 +73,21 @@ def fit_predict(y: np.ndarray, slots: np.ndarray, target_slot: int, period: int
     # In-sample errors understate out-of-sample ones by the fitted parameters.
     dof = max(resid.size - (period + order), 1)
     rmse = float(math.sqrt(np.sum(resid ** 2) / dof))
-    ar = float(np.dot(coef, rem[::-1][:order]))
-    forecast = float((csum[n] - csum[n - period]) / period + seasonal[target_slot] + ar)
-    return forecast, rmse, int(resid.size)
+    level = (csum[n] - csum[n - period]) / period
+    return level, seasonal, coef, rem[::-1][:order], rmse, int(resid.size)
+
+
+def predict(model, target_slot: int) -> tuple[float, float, int]:
+    """(forecast, rmse, number of errors) of a fitted model for the next window in `target_slot`."""
+    level, seasonal, coef, tail, rmse, n = model
+    return float(level + seasonal[target_slot] + np.dot(coef, tail)), rmse, n
+
+
+def fit_predict(y: np.ndarray, slots: np.ndarray, target_slot: int, period: int = PERIOD,
+                order: int = AR_ORDER) -> tuple[float, float, int] | None:
+    """Fits on history `y` and predicts the next value in `target_slot` (None if too short)."""
+    model = fit_model(y, slots, period, order)
+    return predict(model, target_slot) if model is not None else None
 
 
 def _fit_chunk(pdf: pd.DataFrame, history: int = HISTORY) -> pd.DataFrame:
@@ -88,14 +97,25 @@ def _fit_chunk(pdf: pd.DataFrame, history: int = HISTORY) -> pd.DataFrame:
     slots = (ws // STEP_MS) % PERIOD
     nb = pdf["n_before"].to_numpy(dtype=np.int64)
     halo = pdf["_halo"].to_numpy(dtype=bool)
+    cache: dict[int, object] = {}
+
+    def fit_until(end: int):
+        """Model fitted on the `history` rows before position `end`; the forecast from row i and
+        the anomaly fit of row i + 1 share one fit."""
+        if end not in cache:
+            cache.clear()
+            cache[end] = fit_model(y[max(0, end - history):end], slots[max(0, end - history):end])
+        return cache[end]
+
     rows = []
     for i in np.nonzero(~halo)[0]:
-        lo = max(0, i - history)
-        a = fit_predict(y[lo:i], slots[lo:i], int(slots[i])) if nb[i] >= MIN_TRAINING else None
-        f = None
+        a = f = None
+        if nb[i] >= MIN_TRAINING:
+            m = fit_until(i)
+            a = predict(m, int(slots[i])) if m is not None else None
         if nb[i] >= FORECAST_MIN_TRAINING:
-            lo2 = max(0, i + 1 - history)
-            f = fit_predict(y[lo2:i + 1], slots[lo2:i + 1], int((slots[i] + 1) % PERIOD))
+            m = fit_until(i + 1)
+            f = predict(m, int((slots[i] + 1) % PERIOD)) if m is not None else None
         rows.append((pdf["deployment_id"].iat[i], pdf["gpu_uuid"].iat[i], int(ws[i]),
                      a[0] if a else None, a[1] if a else None,
                      f[0] if f else None, f[1] if f else None, f[2] if f else None))
