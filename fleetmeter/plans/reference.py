@@ -11,6 +11,7 @@ from importlib import resources
 
 _W = ["_windows"]
 _A = ["_windows", "_anomalies"]
+_F = ["_windows", "_anomalies", "_forecast"]
 _P = ["_phases"]
 
 COMPOSITION = {
@@ -19,6 +20,7 @@ COMPOSITION = {
     "deployment_reclaimable_spend": _W, "deployment_unit_cost": _W,
     "efficiency_anomalies": _A, "efficiency_alerts": _A, "utilization_decomposition": _A,
     "anomaly_interval_coverage": _A,
+    "utilization_forecast": _F, "capacity_risk": _F,
     "sweep_phases": _P, "sweep_frontier": _P, "counter_method_aligned": _P,
     "range_violations": [], "power_load_check": [], "counter_decreases": [], "model_fleet_efficiency": [],
     "telemetry_dedup": [], "frontier_mfu_mbu": [], "frontier_summary": [], "frontier_curve": [],
