@@ -1,14 +1,21 @@
-"""Frontier CSV round trip (NULL as an empty field) and the chunked previous-row scan across
-chunk boundaries and gaps."""
+"""Frontier CSV round trip (NULL as an empty field), the chunked previous-row scan across
+chunk boundaries and gaps, and sweep phases computed over many small chunks."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
+
+from fleetmeter.operators import sweep as SW
 from fleetmeter.operators.windows import with_previous
+from fleetmeter.plans.reference import reference_sql
+from fleetmeter.sources.tables import read_table
 from fleetmeter.sources.frontier_csv import read_frontier, write_frontier
 
+from conftest import assert_same_rows, data_dir, duck
+
 
 def test_frontier_csv_round_trip(spark):
     rows = [("run-a", 1, 48.1, 19.9, 17.9, 2417, 2681, 2587), ("run-a", 32, 72.0, 541.4, 488.1, 133, 148, None),
@@ -39,3 +46,15 @@ def test_previous_value_crosses_chunks_and_gaps(spark):
                  for r in with_previous(df, ["deployment_id", "gpu_uuid"], ["ts", "value"], "value").collect())
     assert got == [(10, 5, None), (hour - 1, 7, 5), (hour + 5, 3, 7), (5 * hour, 2, 3), (5 * hour, 9, 2),
                    (5 * hour + 1, 4, 9)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_sweep_phases_with_small_chunks_match_reference(spark, dataset):
+    # 7 s chunks split every phase, its trimmed edges and its counter steps across many chunks,
+    # so every carried value (position, phase reached, phase ends, previous kept row) is used.
+    root = data_dir(dataset)
+    samples = read_table(spark, root, "sweep_samples")
+    con = duck(root)
+    assert assert_same_rows(SW.sweep_phases(samples, chunk_ms=7_000), con, reference_sql()["sweep_phases"]) > 0
+    assert assert_same_rows(SW.counter_method_aligned(samples, chunk_ms=7_000), con,
+                            reference_sql()["counter_method_aligned"]) > 0
