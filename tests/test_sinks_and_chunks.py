@@ -58,3 +58,35 @@ def test_sweep_phases_with_small_chunks_match_reference(spark, dataset):
     assert assert_same_rows(SW.sweep_phases(samples, chunk_ms=7_000), con, reference_sql()["sweep_phases"]) > 0
     assert assert_same_rows(SW.counter_method_aligned(samples, chunk_ms=7_000), con,
                             reference_sql()["counter_method_aligned"]) > 0
+
+
+def test_sweep_phases_short_phase_and_chunk_edges(spark, tmp_path):
+    # A made-up run: a 9 s phase at concurrency 1 (no row lies 15 s from both of its ends, so
+    # all of its rows are kept), a 70 s phase at 2 that crosses 7 s chunk edges, a skipped 4, a
+    # 5 s phase at 8, idle rows after it, a repeated row and an energy counter that steps every
+    # third second.
+    import duckdb
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    source = os.path.join(data_dir("odd"), "sweep_samples.parquet")
+    template = pd.read_parquet(source).head(1)
+    gauge = [0, 0] + [1] * 9 + [2] * 70 + [8] * 5 + [0] * 4
+    rows = []
+    for i, running in enumerate(gauge):
+        row = template.iloc[0].copy()
+        row["run_id"], row["ts"], row["num_requests_running"] = "made-up-run", 1_000_000 + 1000 * i, running
+        row["energy_mj"], row["prompt_tokens_total"], row["generation_tokens_total"] = 500 * (i // 3), 40 * i, 7 * i
+        rows.append(row)
+    rows.append(rows[30].copy())
+    table = pa.Table.from_pandas(pd.DataFrame(rows), schema=pq.read_schema(source), preserve_index=False)
+    pq.write_table(table, tmp_path / "sweep_samples.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW sweep_samples AS SELECT * FROM read_parquet('{tmp_path}/sweep_samples.parquet')")
+    samples = read_table(spark, str(tmp_path), "sweep_samples")
+    for chunk_ms in (7_000, SW.CHUNK_MS):
+        assert assert_same_rows(SW.sweep_phases(samples, chunk_ms=chunk_ms), con,
+                                reference_sql()["sweep_phases"]) == len(gauge) - 2
+        assert assert_same_rows(SW.efficiency_frontier(samples, chunk_ms=chunk_ms), con,
+                                reference_sql()["sweep_frontier"]) == 3
