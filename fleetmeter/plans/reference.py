@@ -21,7 +21,7 @@ COMPOSITION = {
     "efficiency_anomalies": _A, "efficiency_alerts": _A, "utilization_decomposition": _A,
     "anomaly_interval_coverage": _A,
     "utilization_forecast": _F, "capacity_risk": _F,
-    "sweep_phases": _P, "sweep_frontier": _P, "counter_method_aligned": _P,
+    "sweep_phases": _P, "sweep_frontier": _P, "counter_method_aligned": _P, "hardware_efficiency": _P,
     "range_violations": [], "power_load_check": [], "counter_decreases": [], "model_fleet_efficiency": [],
     "telemetry_dedup": [], "frontier_mfu_mbu": [], "frontier_summary": [], "frontier_curve": [],
     "frontier_sanity": [], "unit_cost_frontier": [], "method_offset": [], "model_frontier_comparison": [],
