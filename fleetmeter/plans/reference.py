@@ -22,7 +22,7 @@ COMPOSITION = {
     "anomaly_interval_coverage": _A,
     "utilization_forecast": _F, "capacity_risk": _F,
     "sweep_phases": _P, "sweep_frontier": _P, "counter_method_aligned": _P, "hardware_efficiency": _P,
-    "range_violations": [], "power_load_check": [], "counter_decreases": [], "model_fleet_efficiency": [],
+    "range_violations": [], "power_load_check": [], "counter_decreases": [], "reset_aware_window_deltas": [], "model_fleet_efficiency": [],
     "telemetry_dedup": [], "frontier_mfu_mbu": [], "frontier_summary": [], "frontier_curve": [],
     "frontier_sanity": [], "unit_cost_frontier": [], "method_offset": [], "model_frontier_comparison": [],
     "sweep_run_summary": [], "idle_power_baseline": [], "run_timeline": [],
