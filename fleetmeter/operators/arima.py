@@ -90,7 +90,10 @@ def fit_predict(y: np.ndarray, slots: np.ndarray, target_slot: int, period: int
     return predict(model, target_slot) if model is not None else None
 
 
-def _fit_chunk(pdf: pd.DataFrame, history: int = HISTORY) -> pd.DataFrame:
+_FITTED = ["a_forecast", "a_rmse", "f_forecast", "f_rmse", "f_n"]
+
+
+def _fit_chunk(pdf: pd.DataFrame, passthrough: list[str], history: int = HISTORY) -> pd.DataFrame:
     pdf = pdf.sort_values("n_before", kind="stable")
     y = pdf["avg_gpu_util"].to_numpy(dtype=float)
     ws = pdf["window_start_ms"].to_numpy(dtype=np.int64)
@@ -107,36 +110,45 @@ def _fit_chunk(pdf: pd.DataFrame, history: int = HISTORY) -> pd.DataFrame:
             cache[end] = fit_model(y[max(0, end - history):end], slots[max(0, end - history):end])
         return cache[end]
 
-    rows = []
-    for i in np.nonzero(~halo)[0]:
-        a = f = None
+    own = np.nonzero(~halo)[0]
+    fitted = np.full((len(own), 5), np.nan)
+    for k, i in enumerate(own):
         if nb[i] >= MIN_TRAINING:
             m = fit_until(i)
-            a = predict(m, int(slots[i])) if m is not None else None
+            if m is not None:
+                fitted[k, 0:2] = predict(m, int(slots[i]))[:2]
         if nb[i] >= FORECAST_MIN_TRAINING:
             m = fit_until(i + 1)
-            f = predict(m, int((slots[i] + 1) % PERIOD)) if m is not None else None
-        rows.append((pdf["deployment_id"].iat[i], pdf["gpu_uuid"].iat[i], int(ws[i]),
-                     a[0] if a else None, a[1] if a else None,
-                     f[0] if f else None, f[1] if f else None, f[2] if f else None))
-    return pd.DataFrame(rows, columns=_OUT.fieldNames())
+            if m is not None:
+                fitted[k, 2:5] = predict(m, int((slots[i] + 1) % PERIOD))
+    out = pdf.iloc[own][["deployment_id", "gpu_uuid", "window_start_ms", *passthrough]].reset_index(drop=True)
+    for j, name in enumerate(_FITTED):
+        out[name] = fitted[:, j]
+    out["f_n"] = out["f_n"].astype("Int64")
+    return out
 
 
 def fit_arima(windows: DataFrame, history: int = HISTORY, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Adds the ARIMA-family anomaly and forecast fits to every window row."""
+    """Adds the ARIMA-family anomaly and forecast fits to every window row.
+
+    Each window row goes to its own chunk and, when it is among the last `history` rows of that
+    chunk, also to the next chunk as read-only context (one pass, a generator instead of a
+    union). The fitted chunk carries every input column through, so nothing is joined back."""
     key = list(S.SERIES_KEY)
     w = Window.partitionBy(*key).orderBy("window_start_ms")
     numbered = (windows.withColumn("n_before", (F.row_number().over(w) - 1).cast("long"))
                 .withColumn("_next_ws", F.lead("window_start_ms").over(w))
                 .withColumn("_next_y", F.lead("avg_gpu_util").over(w)))
-    cols = [*key, "window_start_ms", "avg_gpu_util", "n_before"]
+    passthrough = [c for c in numbered.columns if c not in (*key, "window_start_ms")]
     chunk = F.floor(F.col("n_before") / chunk_rows)
-    own = numbered.select(*cols, chunk.alias("_chunk"), F.lit(False).alias("_halo"))
-    context = numbered.where(F.pmod("n_before", F.lit(chunk_rows)) >= chunk_rows - history).select(
-        *cols, (chunk + 1).alias("_chunk"), F.lit(True).alias("_halo"))
-    fitted = own.unionByName(context).groupBy(*key, "_chunk").applyInPandas(
-        lambda pdf: _fit_chunk(pdf, history), _OUT)
-    return numbered.join(fitted, [*key, "window_start_ms"])
+    in_tail = F.pmod("n_before", F.lit(chunk_rows)) >= chunk_rows - history
+    copies = F.when(in_tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    spread = (numbered.select("*", F.explode(copies).alias("_shift"))
+              .withColumn("_chunk", chunk + F.col("_shift"))
+              .withColumn("_halo", F.col("_shift") == 1).drop("_shift"))
+    schema = T.StructType([numbered.schema[c] for c in [*key, "window_start_ms", *passthrough]]
+                          + [f for f in _OUT.fields if f.name in _FITTED])
+    return spread.groupBy(*key, "_chunk").applyInPandas(lambda pdf: _fit_chunk(pdf, passthrough, history), schema)
 
 
 def arima_anomalies(windows: DataFrame, z: float = Z_95) -> DataFrame:
