@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetmeter.operators import rules, seasonal
 from fleetmeter.operators.windows import WINDOW_COLUMNS, window_metrics, window_useful_work
 from fleetmeter.session import job_dir
-from fleetmeter.sources.lake import materialize, write_lake
+from fleetmeter.sources.lake import concurrently, materialize, write_lake
 from fleetmeter.sources.tables import read_table
 
 
@@ -93,14 +93,18 @@ def fleet_monitor_backfill(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "fleet_monitor_backfill", root)
     win = materialize(windows(spark, root), f"{base}/windows")
     fit = materialize(seasonal.fit_seasonal(win), f"{base}/model_fit")
-    anomalies = materialize(
-        fit.withColumn("anomaly", seasonal.anomaly_struct()).select(*seasonal.ANOMALY_COLUMNS),
-        f"{base}/anomalies")
-    fc = materialize(fit.withColumn("fc", seasonal.forecast_array()).select(*seasonal.FORECAST_COLUMNS),
-                     f"{base}/forecast")
-    alert_rows = materialize(rules.alerts(anomalies), f"{base}/alerts")
-    risk = materialize(rules.capacity_risk(fc), f"{base}/capacity_risk")
-    waste = materialize(rules.high_util_waste(win), f"{base}/waste")
-    write_lake(alert_rows, f"{base}/lake/alerts", F.unix_seconds("window_start"))
-    write_lake(risk, f"{base}/lake/capacity_risk", F.unix_seconds("window_start"))
-    return materialize(rules.remediation(rules.conditions(alert_rows, waste)), f"{base}/remediation")
+    # Tables that do not read each other are written as concurrent jobs.
+    anomalies, fc, waste = concurrently(
+        lambda: materialize(fit.withColumn("anomaly", seasonal.anomaly_struct()).select(*seasonal.ANOMALY_COLUMNS),
+                            f"{base}/anomalies"),
+        lambda: materialize(fit.withColumn("fc", seasonal.forecast_array()).select(*seasonal.FORECAST_COLUMNS),
+                            f"{base}/forecast"),
+        lambda: materialize(rules.high_util_waste(win), f"{base}/waste"))
+    alert_rows, risk = concurrently(
+        lambda: materialize(rules.alerts(anomalies), f"{base}/alerts"),
+        lambda: materialize(rules.capacity_risk(fc), f"{base}/capacity_risk"))
+    remediation, _, _ = concurrently(
+        lambda: materialize(rules.remediation(rules.conditions(alert_rows, waste)), f"{base}/remediation"),
+        lambda: write_lake(alert_rows, f"{base}/lake/alerts", F.unix_seconds("window_start")),
+        lambda: write_lake(risk, f"{base}/lake/capacity_risk", F.unix_seconds("window_start")))
+    return remediation

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import types as T
 
 from fleetmeter.functions.columns import utc_date_text, utc_hour_of_day
 
+T_ = TypeVar("T_")
+
 LAKE_MAX_RECORDS_PER_FILE = 1000
 LAKE_PARTITIONS = ("event_date", "event_hour")
 
@@ -25,6 +29,15 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     return df.sparkSession.read.format(fmt).schema(_read_schema(df, partition_by)).load(path).select(*df.columns)
 
 
+def concurrently(*calls: Callable[[], T_]) -> list[T_]:
+    """Runs independent writes as concurrent Spark jobs (one driver thread each) and returns
+    their results in order; the first failure is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
+        futures = [pool.submit(c) for c in calls]
+        wait(futures)
+        return [f.result() for f in futures]
+
+
 def _read_schema(df: DataFrame, partition_by: Sequence[str]) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name not in partition_by]
     fields += [f for f in df.schema.fields if f.name in partition_by]
