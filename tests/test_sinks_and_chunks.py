@@ -90,3 +90,19 @@ def test_sweep_phases_short_phase_and_chunk_edges(spark, tmp_path):
                                 reference_sql()["sweep_phases"]) == len(gauge) - 2
         assert assert_same_rows(SW.efficiency_frontier(samples, chunk_ms=chunk_ms), con,
                                 reference_sql()["sweep_frontier"]) == 3
+
+
+def test_concurrent_writes_return_in_order_and_raise_after_all_finish(spark, tmp_path):
+    from fleetmeter.sources.lake import concurrently, materialize
+
+    df = spark.range(5)
+    first, second = concurrently(lambda: materialize(df, str(tmp_path / "a")).count(),
+                                 lambda: materialize(df.selectExpr("id * 2 AS id"), str(tmp_path / "b")).count())
+    assert (first, second) == (5, 5)
+
+    def fail():
+        raise ValueError("made-up failure for the test")
+
+    with pytest.raises(ValueError):
+        concurrently(fail, lambda: materialize(df, str(tmp_path / "c")))
+    assert spark.read.parquet(str(tmp_path / "c")).count() == 5
