@@ -85,16 +85,24 @@ def scrape_lines(scrapes: DataFrame) -> DataFrame:
             scrapes.select(*S.SCRAPE_SCHEMA.fieldNames()).repartition(parts, *PASS_KEY)).dropDuplicates()
     exploded = rows.select(*PASS_KEY, "source", F.posexplode(F.split("body", "\n")).alias("pos", "raw"))
     line = F.regexp_replace("raw", r"^\s+|\s+$", "")
-    # Blank and comment lines never reach the sample pattern; a non-matching line extracts an
-    # empty name (the name is required by the pattern).
+    # Blank and comment lines never reach the sample pattern. The pattern runs once per line: a
+    # match is rewritten to " NAME VALUE LABELS". Lines are trimmed, so only a rewritten line
+    # starts with a space, and NAME and VALUE hold no white space, so splitting at the first
+    # three spaces gives the three groups exactly (LABELS keeps any spaces of its own).
     candidate = (line != "") & ~line.startswith("#")
     staged = exploded.select(
         *PASS_KEY, "source", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.when(candidate, F.regexp_extract(line, SAMPLE_LINE, 1)).alias("_name"),
-        F.when(candidate, F.regexp_extract(line, SAMPLE_LINE, 2)).alias("_labels"),
-        F.when(candidate, _parse_value(F.regexp_extract(line, SAMPLE_LINE, 3))).alias("_value"))
+        F.when(candidate, F.regexp_replace(line, SAMPLE_LINE, " $1 $3 $2")).alias("_m"))
+    split = staged.select(*PASS_KEY, "source", "line_no", F.col("_m").startswith(" ").alias("_matched"),
+                          F.split("_m", " ", 4).alias("_f"))
+    matched, fields = F.col("_matched"), F.col("_f")
+    parsed = split.select(
+        *PASS_KEY, "source", "line_no",
+        F.when(matched, fields[1]).otherwise(F.lit("")).alias("_name"),
+        F.when(matched, fields[3]).alias("_labels"),
+        F.when(matched, _parse_value(fields[2])).alias("_value"))
     is_sample = (F.col("_name") != "") & F.col("_value").isNotNull()
-    return staged.select(
+    return parsed.select(
         *PASS_KEY, "source", "line_no",
         F.when(is_sample, F.col("_name")).alias("metric"),
         F.when(is_sample, _labels_map(F.col("_labels"))).alias("labels"),
