@@ -68,13 +68,22 @@ def fit_seasonal(windows: DataFrame, key: Sequence[str] = S.SERIES_KEY, value: s
     def frame(lo: int, hi: int):
         return w.rowsBetween(lo, hi)
 
-    df = windows.withColumn("slot", F.pmod(F.floor(F.col(order) / step_ms), F.lit(period)).cast("int"))
-    # Step 1: trend of this window and of the window that would follow it.
+    # One placeholder row per series, one step after its last window (a generator on the
+    # series' last row, so no extra shuffle). A window's "next" trend, phi and rmse use the same
+    # rows as the row after it uses for its own, so they are lead() of those columns; the
+    # placeholder gives the last window its row after. Placeholders are dropped at the end.
+    last = F.col("_last")
+    copies = F.when(last, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    df = (windows.withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+          .select("*", F.explode(copies).alias("_pad")).drop("_last")
+          .withColumn(order, F.when(F.col("_pad"), F.col(order) + step_ms).otherwise(F.col(order)))
+          .withColumn(value, F.when(~F.col("_pad"), y)))
+    df = df.withColumn("slot", F.pmod(F.floor(F.col(order) / step_ms), F.lit(period)).cast("int"))
+    # Step 1: trend of this window; the next window's trend is the following row's.
     df = (df.withColumn("n_before", (F.row_number().over(w) - 1).cast("long"))
             .withColumn("trend", F.when(F.count(F.lit(1)).over(frame(-period, -1)) == period,
                                         F.avg(y).over(frame(-period, -1))))
-            .withColumn("next_trend", F.when(F.count(F.lit(1)).over(frame(-(period - 1), 0)) == period,
-                                             F.avg(y).over(frame(-(period - 1), 0))))
+            .withColumn("next_trend", F.lead("trend").over(w))
             .withColumn("_d", y - F.col("trend"))
             .withColumn("_next_ws", F.lead(order).over(w))
             .withColumn("_next_y", F.lead(value).over(w)))
@@ -110,7 +119,7 @@ def fit_seasonal(windows: DataFrame, key: Sequence[str] = S.SERIES_KEY, value: s
         return clamp(F.coalesce(est, F.lit(0.0)), -0.99, 0.99)
 
     df = (df.withColumn("phi", phi(-(history - 1), -1))
-            .withColumn("next_phi", phi(-(history - 2), 0))
+            .withColumn("next_phi", F.lead("phi").over(w))
             .withColumn("forecast", F.col("trend") + F.col("seasonal")
                         + F.col("phi") * F.coalesce(F.col("_lag_r"), F.lit(0.0)))
             .withColumn("next_forecast", F.col("next_trend") + F.col("next_seasonal")
@@ -119,10 +128,11 @@ def fit_seasonal(windows: DataFrame, key: Sequence[str] = S.SERIES_KEY, value: s
     # Step 5: root mean square of the one-step errors inside the history.
     df = (df.withColumn("rmse", F.sqrt(F.avg("_e2").over(frame(-history, -1))))
             .withColumn("n_errors", F.count("_e2").over(frame(-history, -1)))
-            .withColumn("next_rmse", F.sqrt(F.avg("_e2").over(frame(-(history - 1), 0))))
-            .withColumn("next_n_errors", F.count("_e2").over(frame(-(history - 1), 0)))
+            .withColumn("next_rmse", F.lead("rmse").over(w))
+            .withColumn("next_n_errors", F.lead("n_errors").over(w))
             .withColumn("next_actual", F.when(F.col("_next_ws") == F.col(order) + step_ms, F.col("_next_y"))))
-    return df.drop("_d", "_seas_incl", "_seas_by_slot", "_lag_r", "_p", "_q", "_e2", "_next_ws", "_next_y")
+    return df.where(~F.col("_pad")).drop("_pad", "_d", "_seas_incl", "_seas_by_slot", "_lag_r", "_p", "_q", "_e2",
+                                          "_next_ws", "_next_y")
 
 
 def anomaly_struct(value: str = "avg_gpu_util", min_training: int = MIN_TRAINING, z: float = Z_95) -> Column:
