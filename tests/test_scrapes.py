@@ -86,3 +86,21 @@ def test_lower_case_uuid_and_cache_fallback(spark):
     (r,) = scrape_to_telemetry(df).collect()
     assert r.gpu_uuid == "GPU-lower"
     assert r.kv_cache_usage_perc == 0.0                 # presence decides: a real 0 wins
+
+
+def test_labels_with_spaces_and_replacement_characters(spark):
+    # Made-up lines: label values with spaces, "$1" and a backslash must come through whole,
+    # spaces around '=' are allowed, and a line whose value is missing is not a sample.
+    body = "\n".join([
+        'm1{a="x y  z",b = "$1 \\\\ $2"} 5 1700000000000',
+        'm2{c="} 7"} 8',
+        'm3 9',
+        'm4{a="1"}',
+        'm5 {a="1"} 2',
+    ])
+    df = _scrapes(spark, [("d", "m", 1000, "dcgm", body)])
+    rows = {r.line_no: r for r in explode_samples(df).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert rows[1].labels == {"a": "x y  z", "b": "$1 \\ $2"} and rows[1].value == 5
+    assert rows[2].labels == {"c": "} 7"} and rows[2].value == 8
+    assert rows[3].metric == "m3" and rows[3].labels == {} and rows[3].value == 9
