@@ -34,7 +34,6 @@ def _keyed(min_length: int):
     return keyed
 
 
-@F.pandas_udf("string")
 def _without(text: pd.Series, places: pd.Series) -> pd.Series:
     def kept(t, gone):
         if t is None or gone is None:
@@ -65,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
                     .join(frequent, "key", "left_semi")
                     .groupBy("h", "g").agg(F.collect_set("place").alias("places")), "line_places")
     text = F.col("row.text")
-    shortened = _without(F.when(F.col("places").isNotNull(), text), F.col("places"))
+    shortened = F.pandas_udf(_without, "string")(F.when(F.col("places").isNotNull(), text), F.col("places"))
     return (rows.join(places, ["h", "g"], "left")
             .select(*[F.when(F.col("places").isNull(), text).otherwise(shortened).alias(c) if c == "text" else F.col("row")[c].alias(c)
                       for c in others],
