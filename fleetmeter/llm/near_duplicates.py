@@ -1,16 +1,16 @@
 """Near-duplicate documents by MinHash bands, odd sketches and exact confirmation.
 
 A document is the set of its distinct shingles (runs of `WORDS` words; a shorter document is one
-shingle). Every set gets `SAMPLES` MinHash values. They are folded into an odd sketch, a bitmap in
-which each value flips one bit: two sketches differ in few bits exactly when the sets are very
+shingle). Every set gets `SAMPLES` MinHash values for its bands. Further samples, one minimum per range
+of hashes, are folded into an odd sketch, a bitmap in which each sample flips one bit: two sketches differ in few bits exactly when the sets are very
 similar, so the population count of their XOR estimates high similarities closely. Documents that
 agree on a band of MinHash values are candidates; the sketches drop the unlikely ones, and the full
 sets decide the rest.
 
-Work per group of similar documents stays linear: equal sets are one node, and every member of a
-band's bucket is first compared with the smallest and the largest id of the bucket only. What these
-comparisons leave in different components is then compared pair by pair, so no link between
-candidates is lost. With 32 bands of 4 values, a pair at similarity 0.75 is missed as a candidate
+Work per group of similar documents stays near linear: equal sets are one node, and members of a
+band's bucket are first compared with one document of the bucket, which joins large groups. Members
+that are still outside their bucket's main component are compared with that component's first
+document, and what is left apart after that pair by pair, so no link between candidates is lost. With 32 bands of 4 values, a pair at similarity 0.75 is missed as a candidate
 with a chance of about 5 in a million."""
 
 from __future__ import annotations
@@ -30,9 +30,12 @@ from fleetmeter.llm.tables import slices, stored, with_representative
 WORDS = 5
 BANDS, BAND_ROWS = 32, 4
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 256
-#: Sketch estimates this far below the threshold still go to the exact comparison (about 4.5 deviations).
-SLACK = 0.24
+#: Bands of the first comparisons, which join most groups.
+FIRST_BANDS = 4
+#: Ranges of hashes sampled for the odd sketch, and its bits.
+BINS, SKETCH_BITS = 512, 1024
+#: Sketches may differ by this many standard deviations more than expected before a pair is dropped.
+DEVIATIONS = 3.5
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -79,19 +82,29 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of the (place, value) pairs of rows of MinHash values, as 64-bit integers."""
-    places = np.arange(1, SAMPLES + 1, dtype=np.uint64) * _ODD[2]
-    bits = (_mixed(samples.astype(np.uint64) + places) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    rows = np.arange(len(samples))[:, None] * SKETCH_BITS
-    parity = np.bincount((rows + bits).ravel(), minlength=len(samples) * SKETCH_BITS).astype(np.uint8) & 1
-    return np.packbits(parity.reshape(len(samples), SKETCH_BITS), axis=1).view(np.int64)
+def odd_sketch(items: np.ndarray) -> tuple[np.ndarray, int]:
+    """Parity bitmap of a set, as 64-bit integers, and the number of samples folded into it.
 
+    The samples are the smallest hash of each of `BINS` equal ranges, so a set of few items is
+    sampled almost whole."""
+    ranges = items >> np.uint64(64 - BINS.bit_length() + 1)
+    samples = items[np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]]))] if len(items) else items
+    parity = np.bincount((_mixed(samples) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64), len(samples)
 
-def most_differing_bits(similarity: float) -> int:
-    """XOR population count expected of two sketches at this Jaccard similarity."""
-    flips = 2 * SAMPLES * (1 - similarity)
-    return math.ceil(SKETCH_BITS * (1 - math.exp(-2 * flips / SKETCH_BITS)) / 2)
+
+def most_differing_bits(samples, similarity: float, lib=np):
+    """The XOR population count that two sketches of `samples` samples together hardly exceed at this
+    Jaccard similarity; `lib` has exp and sqrt for `samples` (numpy, or Spark's functions for a column)."""
+    fill = samples / (2 * BINS)
+    # A range where the smallest items differ counts twice if both sets have items in it.
+    odds = (1 - similarity) * (1 + fill)
+    ranges = samples / (2 * similarity + odds)
+    load = 2 * ranges * odds / SKETCH_BITS
+    # Deviations come from the choice of samples, less so the more of a set is sampled, and from shared bits.
+    sampling = 4 * fill * fill * ranges * similarity * (1 - similarity) * lib.exp(-2 * load)
+    sharing = SKETCH_BITS / 4 * (1 - (1 + 2 * load) * lib.exp(-2 * load))
+    return SKETCH_BITS / 2 * (1 - lib.exp(-load)) + DEVIATIONS * lib.sqrt(sampling + sharing) + 1 + 80 / (samples + 20)
 
 
 def _lists(values: np.ndarray) -> pa.ListArray:
@@ -101,12 +114,13 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
+        sketches = [odd_sketch(s) for s in sets]
         samples = np.stack([minhashes(s) if len(s) else np.zeros(SAMPLES, np.uint32) for s in sets])
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-            _lists(band_keys(samples)), _lists(odd_sketches(samples))],
-            names=["doc_id", "text_hash", "n_shingles", "digest", "bands", "sketch"])
+            _lists(band_keys(samples)), _lists(np.stack([s for s, _ in sketches])), pa.array([n for _, n in sketches], pa.int64())],
+            names=["doc_id", "text_hash", "n_shingles", "digest", "bands", "sketch", "samples"])
 
 
 def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,29 +143,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
     signed = stored(texts.mapInArrow(
-        _sign, "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch array<long>"), "signatures")
+        _sign, "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch array<long>, samples long"), "signatures")
     members = with_representative(signed.select("doc_id", "text_hash", "n_shingles", "digest"), "doc_id", ["digest"])
     members = stored(members.select("doc_id", "text_hash", "n_shingles", "rep"), "members")
 
-    nodes = signed.where("n_shingles > 0 and doc_id is not null")
     classes = members.where("doc_id = rep").select("doc_id").distinct()
-    banded = nodes.join(classes, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                                F.count(F.lit(1)).alias("size")).where("low < high"), "buckets")
-    shared = stored(banded.join(buckets, "band"), "shared_bands")
-    sketches = nodes.select("doc_id", "sketch")
-
-    ends = shared.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
-                                           F.struct(F.col("doc_id").alias("a"), F.col("high").alias("b")))).alias("p"))
-    candidates = _likely(ends.select("p.*").where("a < b").distinct(), sketches, similarity)
-    links = _confirmed(stored(candidates, "candidates"), texts, similarity)
-    found = stored(connected_components(links), "components")
-
-    rest = _apart(shared, found, sketches, similarity)
-    if not rest.isEmpty():
-        late = _confirmed(rest, texts, similarity)
-        found = stored(connected_components(
-            late.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))), "components")
+    nodes = stored(signed.where("n_shingles > 0").join(classes, "doc_id", "left_semi").select("doc_id", "bands", "sketch", "samples"), "nodes")
+    sketches = nodes.select("doc_id", "sketch", "samples")
+    found = None
+    for pairs in (_starts, _between, _rest):
+        links = stored(_likely(pairs(nodes, found, similarity), sketches, similarity), "candidates")
+        if found is None or not links.isEmpty():
+            links = _confirmed(links, texts, similarity)
+            if found is not None:
+                links = links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            found = stored(connected_components(links), "components")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep"))
     return (members.join(found.withColumnRenamed("node", "rep"), "rep", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), "text_hash")
@@ -159,33 +165,55 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_hash"))
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    counts = [F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)]
-    return sum(counts[1:], counts[0])
+def _near(similarity: float) -> Column:
+    """Whether a_sketch and b_sketch leave the similarity possible."""
+    counts = [F.bit_count(F.col("a_sketch")[k].bitwiseXOR(F.col("b_sketch")[k])) for k in range(SKETCH_BITS // 64)]
+    return sum(counts[1:], counts[0]) <= most_differing_bits(F.col("a_samples") + F.col("b_samples"), similarity, F)
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose sketches leave the similarity possible."""
-    left, right = (sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch")) for c in "ab")
+    left, right = (sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch"), F.col("samples").alias(f"{c}_samples")) for c in "ab")
     return (pairs.join(left, "a").join(right, "b")
-            .where(_differing_bits("a_sketch", "b_sketch") <= most_differing_bits(max(0.0, similarity - SLACK)))
+            .where(_near(similarity))
             .select("a", "b"))
 
 
-def _apart(shared: DataFrame, found: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs of one bucket that lie in different components and have not been compared yet."""
-    inner = (shared.where("size > 3 and doc_id != low and doc_id != high")
-             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    inner = stored(inner, "inner_members")
-    mixed = stored(inner.groupBy("band").agg(F.min("component").alias("l"), F.max("component").alias("h"))
-                   .where("l < h").select("band"), "mixed_buckets")
-    inner = stored(inner.join(mixed, "band").join(sketches, "doc_id"), "mixed_members")
-    left, right = (inner.select("band", F.col("doc_id").alias(c), F.col("component").alias(f"{c}_component"),
-                                F.col("sketch").alias(f"{c}_sketch")) for c in "ab")
-    near = _differing_bits("a_sketch", "b_sketch") <= most_differing_bits(max(0.0, similarity - SLACK))
-    pairs = left.join(right, "band").where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & near)
-    return stored(pairs.select("a", "b").distinct(), "late_candidates")
+def _starts(nodes: DataFrame, found: None, similarity: float) -> DataFrame:
+    """Every member of a bucket of the first bands with the smallest id of the bucket."""
+    banded = nodes.select("doc_id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))
+    buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("high")).where("a < high")
+                     .select("band", "a"), "buckets")
+    return banded.join(buckets, "band").select("a", F.col("doc_id").alias("b")).where("a < b").distinct()
+
+
+def _outsiders(nodes: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All bucket members with their components, and those outside the bucket's smallest component."""
+    placed = stored(nodes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                    .select("doc_id", "bands", "sketch", "samples", F.coalesce("component", "doc_id").alias("component")), "placed")
+    banded = placed.select("doc_id", "component", F.explode("bands").alias("band"))
+    mixed = stored(banded.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"))
+                   .where("main < other").select(F.col("band").alias("mixed"), "main"), "mixed_buckets")
+    outside = banded.join(mixed, (F.col("band") == F.col("mixed")) & (F.col("component") != F.col("main")))
+    return placed, outside.select("band", "doc_id", "component", "main")
+
+
+def _between(nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """The first document of a bucket's smallest component with every member outside that component."""
+    _, outside = _outsiders(nodes, found)
+    return outside.select(F.col("main").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
+def _rest(nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """All likely pairs of one bucket that are still in different components."""
+    placed, outside = _outsiders(nodes, found)
+    outside = stored(outside.join(placed.select("doc_id", "sketch", "samples"), "doc_id"), "outsiders")
+    left = outside.select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
+                          F.col("sketch").alias("a_sketch"), F.col("samples").alias("a_samples"))
+    right = placed.select(F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"), F.col("samples").alias("b_samples"),
+                          F.explode("bands").alias("b_band"))
+    apart = (F.col("band") == F.col("b_band")) & (F.col("a_component") != F.col("b_component")) & _near(similarity)
+    return left.join(right, apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
