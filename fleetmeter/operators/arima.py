@@ -103,11 +103,12 @@ def _fit_chunk(pdf: pd.DataFrame, passthrough: list[str], history: int = HISTORY
     cache: dict[int, object] = {}
 
     def fit_until(end: int):
-        """Model fitted on the `history` rows before position `end`; the forecast from row i and
+        """Model fitted on the finite values of the `history` rows before position `end`; the forecast from row i and
         the anomaly fit of row i + 1 share one fit."""
         if end not in cache:
             cache.clear()
-            cache[end] = fit_model(y[max(0, end - history):end], slots[max(0, end - history):end])
+            known = max(0, end - history) + np.flatnonzero(np.isfinite(y[max(0, end - history):end]))
+            cache[end] = fit_model(y[known], slots[known])
         return cache[end]
 
     own = np.nonzero(~halo)[0]
@@ -157,7 +158,7 @@ def arima_anomalies(windows: DataFrame, z: float = Z_95) -> DataFrame:
     lo = F.col("a_forecast") - z * F.col("a_rmse")
     hi = F.col("a_forecast") + z * F.col("a_rmse")
     y = F.col("avg_gpu_util")
-    anomaly = F.struct(F.when(ok, (y < lo) | (y > hi)).alias("is_anomaly"),
+    anomaly = F.struct(F.when(ok & ~F.isnan(y), (y < lo) | (y > hi)).alias("is_anomaly"),
                        F.when(ok, F.col("a_forecast")).alias("forecast_value"),
                        F.when(ok, lo).alias("lower_bound"), F.when(ok, hi).alias("upper_bound"))
     return f.withColumn("anomaly", anomaly).select(*ANOMALY_COLUMNS)

@@ -16,11 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Instruction given to the text model with every event summary.
-SYSTEM_PROMPT = ("You advise on GPU serving costs. The message describes one idle or inefficient GPU "
-                 "window of a deployment. Answer with a single, specific remediation step and the "
-                 "expected effect, in one sentence.")
-
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("deployment_id", T.StringType()),
     T.StructField("gpu_uuid", T.StringType()),
@@ -50,13 +45,15 @@ def rule_based_model(prompts: list[str]) -> list[str]:
     return out
 
 
-def enrich_with_model(events: DataFrame, predict: Callable[[list[str]], list[str]] = rule_based_model,
-                      system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
-    """Adds `recommendation` to every event row (event_type and summary required)."""
+def enrich_with_model(events: DataFrame, predict: Callable[[list[str]], list[str]], system_prompt: str) -> DataFrame:
+    """Adds `recommendation` to every event row (event_type and summary required).
+
+    A prompt is the caller's `system_prompt` followed by the event summary, or the summary alone
+    when it is empty."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            prompts = [f"{system_prompt}\n\n{s}" for s in pdf["summary"].tolist()]
+            prompts = [f"{system_prompt}\n\n{s}" if system_prompt else s for s in pdf["summary"].tolist()]
             replies = predict(prompts) if prompts else []
             yield pd.DataFrame({
                 "deployment_id": pdf["deployment_id"], "gpu_uuid": pdf["gpu_uuid"],

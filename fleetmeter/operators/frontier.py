@@ -45,7 +45,7 @@ def frontier_summary(frontier: DataFrame, specs: DataFrame) -> DataFrame:
     return rows.groupBy("run_id").agg(
         F.min(c).alias("lowest_concurrency"),
         F.max(c).alias("highest_concurrency"),
-        (F.min_by("j_per_1k", c).cast("double") / F.max_by("j_per_1k", c)).alias("batching_span"),
+        ratio(F.min_by("j_per_1k", c).cast("double"), F.max_by("j_per_1k", c)).alias("batching_span"),
         F.min("mfu_pct").alias("min_mfu_pct"),
         F.max("mfu_pct").alias("max_mfu_pct"),
         F.min("mbu_pct").alias("min_mbu_pct"),
@@ -92,7 +92,7 @@ def compare_frontiers(frontier: DataFrame, base_run: str | None = None) -> DataF
                             F.col("useful_tok_s").alias("other_useful_tok_s"),
                             F.col("j_per_1k").alias("other_j_per_1k"))
     joined = other.join(base, "concurrency").where(F.col("other_run_id") != F.col("_base_id"))
-    delta = (F.col("other_j_per_1k") - F.col("base_j_per_1k")) / F.col("base_j_per_1k") * 100
+    delta = ratio(F.col("other_j_per_1k") - F.col("base_j_per_1k"), "base_j_per_1k") * 100
     return joined.select("other_run_id", "concurrency", "base_useful_tok_s", "base_j_per_1k",
                          "other_useful_tok_s", "other_j_per_1k", F.bround(delta, 0).alias("delta_pct"))
 
@@ -101,7 +101,7 @@ def method_offset(frontier: DataFrame) -> DataFrame:
     """How far the counter method sits above the power method, per point and as a run median."""
     rows = frontier.where(F.col("j_per_1k_counter").isNotNull()).select(
         "run_id", "concurrency",
-        F.bround((F.col("j_per_1k_counter") - F.col("j_per_1k")) / F.col("j_per_1k") * 100, 1).alias("offset_pct"))
+        F.bround(ratio(F.col("j_per_1k_counter") - F.col("j_per_1k"), "j_per_1k") * 100, 1).alias("offset_pct"))
     # Median as the mean of the two middle values (one value when the count is odd): the lower
     # middle of x and of -x, averaged, which is exact rather than interpolated.
     lower_mid = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset_pct)")

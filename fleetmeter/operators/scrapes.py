@@ -19,9 +19,10 @@ DEFAULT_GPU_MODEL = "NVIDIA L4"
 
 # A sample line: NAME, optional {LABELS} (quoted values may hold commas, braces and \"), then
 # VALUE and an optional timestamp, separated by white space.
-SAMPLE_LINE = r'^([^\s{]+)(?:\{((?:[^"}]|"(?:[^"\\]|\\.)*")*)\})?\s+(\S+)(?:\s+\S+)?$'
+# Possessive repeats keep the matcher from recursing, so labels may be of any length.
+SAMPLE_LINE = r'^([^\s{]++)(?:\{((?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+)\})?\s+(\S+)(?:\s+\S+)?$'
 # One label pair inside the braces.
-LABEL_PAIR = r'([^\s=,{}"]+)\s*=\s*"((?:[^"\\]|\\.)*)"'
+LABEL_PAIR = r'([^\s=,{}"]++)\s*+=\s*+"((?:[^"\\]++|\\.)*+)"'
 # Accepted sample values: decimal or exponent numbers, NaN and signed infinities.
 NUMBER = r'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'
 
@@ -120,7 +121,7 @@ def assemble_telemetry(lines: DataFrame, gpu_model: str = DEFAULT_GPU_MODEL) ->
     ts). Non-finite samples are ignored; a missing metric gives 0."""
     v = F.col("value")
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    lines = lines.withColumn("metric", F.when(finite, F.col("metric"))).withColumn("value", F.when(finite, v))
+    lines = lines.withColumns({c: F.when(finite, F.col(c)) for c in ("metric", "labels", "value")})
     uuid = F.coalesce(*[F.nullif(F.try_element_at("labels", F.lit(k)), F.lit("")) for k in UUID_LABELS])
     lines = lines.withColumn("_uuid", F.when(F.col("source") == "dcgm", uuid))
     uuid_line = F.when(F.col("_uuid").isNotNull(), F.col("line_no"))

@@ -20,8 +20,8 @@ def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     return arima.arima_forecast(windows(spark, root))
 
 
-def llm_remediation_text(spark: SparkSession, root: str, predict=rule_based_model) -> DataFrame:
+def llm_remediation_text(spark: SparkSession, root: str, predict=rule_based_model, system_prompt: str = "") -> DataFrame:
     """Idle-window events joined to a text model's advice; persisted, since a rerun of a task
-    would call the model again."""
-    out = enrich_with_model(rules.idle_events(windows(spark, root)), predict)
+    would call the model again. The local rule-based model needs no `system_prompt`."""
+    out = enrich_with_model(rules.idle_events(windows(spark, root)), predict, system_prompt)
     return materialize(out, f"{job_dir(spark, 'llm_remediation_text', root)}/remediations")

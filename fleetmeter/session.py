@@ -71,12 +71,23 @@ def output_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job's tables for one input dataset; reruns on the same input share it."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source.rstrip("/") if ":/" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{output_root(spark)}/fleetmeter/{tag}/{job}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, p = _file_system(spark, path)
+    return files.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and is a folder."""
+    files, p = _file_system(spark, path)
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

@@ -19,15 +19,18 @@ def to_keyed_records(df: DataFrame, key: str = "deployment_id") -> DataFrame:
 
 def merge_distinct(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
     """Merges the distinct records into the deduplicated table at `path`, so that a rerun adds no
-    rows. The table is partitioned by UTC event date and hour; only the partitions the new
-    records touch are compared, which dynamic partition pruning enforces in the anti-join."""
+    rows. The table is partitioned by UTC event date and hour; only the dates and
+    hours of the new records are read for the comparison."""
     # One hash shuffle on (hour, series) serves the dedup (repeats share all of these) and
     # leaves each task a few hour folders to write, with hot deployments split by GPU.
     staged = (with_lake_partitions(records.select(*S.TELEMETRY_COLUMNS), F.floor(F.col("ts") / 1000))
               .repartition(*LAKE_PARTITIONS, *S.SERIES_KEY).dropDuplicates())
     cols = [*S.TELEMETRY_COLUMNS, *LAKE_PARTITIONS]
     if path_exists(spark, path):
+        touched = staged.select(*LAKE_PARTITIONS).distinct().collect()
         existing = spark.read.schema(_with_partitions_last(staged)).parquet(path)
+        for c in LAKE_PARTITIONS:
+            existing = existing.where(F.col(c).isin(sorted({r[c] for r in touched})))
         cond = [staged[c].eqNullSafe(existing[c]) for c in cols]
         staged = staged.join(existing, cond, "left_anti")
     staged.write.mode("append").partitionBy(*LAKE_PARTITIONS).parquet(path)
