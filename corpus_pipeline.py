@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder of the tables) and returns the documents that go on, with the
 columns of `docs`; the last returns the packed pieces. `run` writes every stage's result to shared
-storage and reads it again for the next."""
+storage and reads it again for the next. Tables with a row per document are joined to the texts by
+shuffling both, never by broadcast, since they grow with the corpus."""
 
 from __future__ import annotations
 
@@ -39,7 +40,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     judged = near_duplicates(docs)
     dropped = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct(), "dropped")
     same = docs["doc_id"].cast("long") == F.col("id")
-    kept = docs.join(dropped, same & (F.xxhash64(docs["text"]) == F.col("hash")), "left_anti")
+    kept = docs.join(dropped.hint("merge"), same & (F.xxhash64(docs["text"]) == F.col("hash")), "left_anti")
     repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id")), "repeated_ids")
     if repeated.isEmpty():
         return kept
@@ -54,7 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     rows = docs.select(F.struct(*docs.columns).alias("row"), word_count("text").alias("size"))
     same = (F.col("row.doc_id").eqNullSafe(F.col("m_id")) & F.col("row.source").eqNullSafe(F.col("m_source"))
             & (F.col("size") == F.col("m_size")))
-    return (rows.join(stored(copies, "copies"), same)
+    return (rows.join(stored(copies, "copies").hint("merge"), same)
             .select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*"))
 
 

@@ -104,7 +104,7 @@ def most_differing_bits(samples, similarity: float, lib=np):
     # Deviations come from the choice of samples, less so the more of a set is sampled, and from shared bits.
     sampling = 4 * fill * fill * ranges * similarity * (1 - similarity) * lib.exp(-2 * load)
     sharing = SKETCH_BITS / 4 * (1 - (1 + 2 * load) * lib.exp(-2 * load))
-    return SKETCH_BITS / 2 * (1 - lib.exp(-load)) + DEVIATIONS * lib.sqrt(sampling + sharing) + 1 + 80 / (samples + 20)
+    return SKETCH_BITS / 2 * (1 - lib.exp(-load)) + DEVIATIONS * lib.sqrt(sampling + sharing) + 1 + 40 / (samples + 20)
 
 
 def _lists(values: np.ndarray) -> pa.ListArray:
@@ -150,11 +150,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     classes = members.where("doc_id = rep").select("doc_id").distinct()
     nodes = stored(signed.where("n_shingles > 0").join(classes, "doc_id", "left_semi").select("doc_id", "bands", "sketch", "samples"), "nodes")
     sketches = nodes.select("doc_id", "sketch", "samples")
-    found = None
+    sets, found = _compared_sets(nodes, texts), None
     for pairs in (_starts, _between, _rest):
         links = stored(_likely(pairs(nodes, found, similarity), sketches, similarity), "candidates")
         if found is None or not links.isEmpty():
-            links = _confirmed(links, texts, similarity)
+            links = _confirmed(links, sets, similarity)
             if found is not None:
                 links = links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
             found = stored(connected_components(links), "components")
@@ -216,11 +216,18 @@ def _rest(nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     return left.join(right, apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _compared_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The full shingle sets of all documents that share a band with another one.
+
+    The ids grow with the table, so the texts are shuffled to meet them at any size."""
+    banded = nodes.select("doc_id", F.explode("bands").alias("band"))
+    buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band"), "shared_bands")
+    ids = stored(banded.join(buckets, "band", "left_semi").select("doc_id").distinct(), "compared")
+    return stored(texts.join(ids.hint("merge"), "doc_id", "left_semi").mapInArrow(_as_sets, "doc_id long, items array<long>"), "shingle_sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(stored(ids, "compared"), "doc_id", "left_semi")
-                  .mapInArrow(_as_sets, "doc_id long, items array<long>"), "shingle_sets")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab")
     both = F.size(F.array_intersect("a_items", "b_items"))
     either = F.size("a_items") + F.size("b_items") - both
