@@ -24,6 +24,8 @@ BUCKETS = 1 << 13
 CLUSTERS = 3
 #: Texts per language that the centroids are fitted on, about; document frequencies count all texts.
 SAMPLE = 600
+#: No text with at least this cosine to a centroid is rejected.
+MOST_DISTANT = 0.1
 _STRETCH = 1 << 20
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -118,7 +120,8 @@ def train(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
         centroids = cluster(vectors)
         # Short texts lie far out; a third of the smallest cosine of the sample leaves room for rarer ones.
-        least = float((vectors @ centroids.T).max(axis=1).min()) / 3
+        # A sample of texts much alike says little about the others, hence the limit.
+        least = min(MOST_DISTANT, float((vectors @ centroids.T).max(axis=1).min()) / 3)
         return pd.DataFrame({"lang": key[0], "centroid": [c.astype("<f4").tobytes() for c in centroids], "least": least})
 
     sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
