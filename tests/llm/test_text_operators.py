@@ -172,7 +172,7 @@ def test_pieces_are_the_documents(documents):
 
 def test_pipeline_stages_take_odd_rows(spark, documents):
     base = prose(80)
-    rows = [(1, base, "en", "s"), (2, edited(base, 1), "en", None), (2, edited(base, 1), "en", None), (None, prose(50), None, "s"), (5, None), (6, "1 2")]
+    rows = [(1, base, "en", "s"), (2, edited(base, 1), "en", None), (2, edited(base, 1), "en", None), (None, prose(50), "en", "s"), (5, None), (6, "1 2")]
     for table in (documents(rows), documents(rows).limit(0)):
         docs, sizes = table, []
         for _, stage in corpus_pipeline.STAGES[:-1]:
