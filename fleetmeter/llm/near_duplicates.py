@@ -210,8 +210,12 @@ def _rest(nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     outside = stored(outside.join(placed.select("doc_id", "sketch", "samples"), "doc_id"), "outsiders")
     left = outside.select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
                           F.col("sketch").alias("a_sketch"), F.col("samples").alias("a_samples"))
-    right = placed.select(F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"), F.col("samples").alias("b_samples"),
-                          F.explode("bands").alias("b_band"))
+    # Sketches are attached only to members of buckets that have outsiders.
+    members = placed.select("doc_id", F.explode("bands").alias("b_band")).join(
+        stored(outside.select(F.col("band").alias("b_band")).distinct(), "open_buckets"), "b_band", "left_semi")
+    right = members.join(placed, "doc_id").select(
+        F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"),
+        F.col("samples").alias("b_samples"), "b_band")
     apart = (F.col("band") == F.col("b_band")) & (F.col("a_component") != F.col("b_component")) & _near(similarity)
     return left.join(right, apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
