@@ -149,10 +149,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
 
     classes = members.where("doc_id = rep").select("doc_id").distinct()
     nodes = stored(signed.where("n_shingles > 0").join(classes, "doc_id", "left_semi").select("doc_id", "bands", "sketch", "samples"), "nodes")
-    sketches = nodes.select("doc_id", "sketch", "samples")
-    sets, found = _compared_sets(nodes, texts), None
+    banded = _bucket_members(nodes)
+    # The ids grow with the table, so the texts are shuffled to meet them at any size.
+    compared = stored(banded.select("doc_id").distinct(), "compared")
+    sketches = stored(nodes.join(compared, "doc_id", "left_semi").select("doc_id", "sketch", "samples"), "sketches")
+    sets = stored(texts.join(compared.hint("merge"), "doc_id", "left_semi").mapInArrow(_as_sets, "doc_id long, items array<long>"), "shingle_sets")
+    found = tested = None
     for pairs in (_starts, _between, _rest):
-        links = stored(_likely(pairs(nodes, found, similarity), sketches, similarity), "candidates")
+        links = _likely(pairs(banded, sketches, found, similarity), sketches, similarity)
+        if found is not None:
+            links = links.join(tested, ["a", "b"], "left_anti")
+        links = stored(links, "candidates")
+        tested = links if tested is None else tested.union(links)
         if found is None or not links.isEmpty():
             links = _confirmed(links, sets, similarity)
             if found is not None:
@@ -179,57 +187,54 @@ def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
             .select("a", "b"))
 
 
-def _starts(nodes: DataFrame, found: None, similarity: float) -> DataFrame:
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """doc_id, band and k, the band's number, wherever another document has the same band.
+
+    Most bands belong to one document only, so the comparisons read this small table."""
+    banded = nodes.select("doc_id", F.posexplode("bands").alias("k", "band"))
+    shared = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band"), "shared_bands")
+    return stored(banded.join(shared, "band", "left_semi").select("doc_id", "k", "band"), "bucket_members")
+
+
+def _starts(banded: DataFrame, sketches: DataFrame, found: None, similarity: float) -> DataFrame:
     """Every member of a bucket of the first bands with the smallest id of the bucket."""
-    banded = nodes.select("doc_id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))
-    buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("high")).where("a < high")
-                     .select("band", "a"), "buckets")
+    banded = banded.where(F.col("k") < FIRST_BANDS)
+    buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a")), "buckets")
     return banded.join(buckets, "band").select("a", F.col("doc_id").alias("b")).where("a < b").distinct()
 
 
-def _outsiders(nodes: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _outsiders(banded: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All bucket members with their components, and those outside the bucket's smallest component."""
-    placed = stored(nodes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                    .select("doc_id", "bands", "sketch", "samples", F.coalesce("component", "doc_id").alias("component")), "placed")
-    banded = placed.select("doc_id", "component", F.explode("bands").alias("band"))
-    mixed = stored(banded.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"))
+    placed = stored(banded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                    .select("doc_id", "band", F.coalesce("component", "doc_id").alias("component")), "placed")
+    mixed = stored(placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"))
                    .where("main < other").select(F.col("band").alias("mixed"), "main"), "mixed_buckets")
-    outside = banded.join(mixed, (F.col("band") == F.col("mixed")) & (F.col("component") != F.col("main")))
+    outside = placed.join(mixed, (F.col("band") == F.col("mixed")) & (F.col("component") != F.col("main")))
     return placed, outside.select("band", "doc_id", "component", "main")
 
 
-def _between(nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+def _between(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """The first document of a bucket's smallest component with every member outside that component."""
-    _, outside = _outsiders(nodes, found)
+    _, outside = _outsiders(banded, found)
     return outside.select(F.col("main").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def _rest(nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+def _rest(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """All likely pairs of one bucket that are still in different components."""
-    placed, outside = _outsiders(nodes, found)
-    outside = stored(outside.join(placed.select("doc_id", "sketch", "samples"), "doc_id"), "outsiders")
+    placed, outside = _outsiders(banded, found)
+    outside = stored(outside.join(sketches, "doc_id"), "outsiders")
     left = outside.select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
                           F.col("sketch").alias("a_sketch"), F.col("samples").alias("a_samples"))
     # Sketches are attached only to members of buckets that have outsiders.
-    members = placed.select("doc_id", F.explode("bands").alias("b_band")).join(
+    members = placed.withColumnRenamed("band", "b_band").join(
         stored(outside.select(F.col("band").alias("b_band")).distinct(), "open_buckets"), "b_band", "left_semi")
-    right = members.join(placed, "doc_id").select(
+    right = members.join(sketches, "doc_id").select(
         F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"),
         F.col("samples").alias("b_samples"), "b_band")
     apart = (F.col("band") == F.col("b_band")) & (F.col("a_component") != F.col("b_component")) & _near(similarity)
     return left.join(right, apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _compared_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The full shingle sets of all documents that share a band with another one.
-
-    The ids grow with the table, so the texts are shuffled to meet them at any size."""
-    banded = nodes.select("doc_id", F.explode("bands").alias("band"))
-    buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band"), "shared_bands")
-    ids = stored(banded.join(buckets, "band", "left_semi").select("doc_id").distinct(), "compared")
-    return stored(texts.join(ids.hint("merge"), "doc_id", "left_semi").mapInArrow(_as_sets, "doc_id long, items array<long>"), "shingle_sets")
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab")
