@@ -30,21 +30,24 @@ GPU_USD_PER_MONTH = 621.0
 RECLAIMABLE_SHARE = {IDLE_WASTE: 0.40, WASTE_HIGH_UTIL: 0.25}
 
 
+def efficiency_flag(anomaly: Column, util: Column) -> Column:
+    """The verdict of an anomalous window by the side of the expected band it is on."""
+    return (F.when(util < anomaly["lower_bound"], F.lit(IDLE_WASTE))
+             .when(util > anomaly["upper_bound"], F.lit(SATURATION))
+             .otherwise(F.lit(OK)))
+
+
 def alerts(anomalies: DataFrame) -> DataFrame:
     """Anomalous windows as efficiency verdicts: below the band is idle waste, above is
     saturation (strict comparisons); NULL and false verdicts are left out."""
     a = F.col("anomaly")
-    util = F.col("avg_gpu_util")
-    flag = (F.when(util < a["lower_bound"], F.lit(IDLE_WASTE))
-             .when(util > a["upper_bound"], F.lit(SATURATION))
-             .otherwise(F.lit(OK)))
     return anomalies.where(a["is_anomaly"]).select(
         "deployment_id", "gpu_uuid", "window_start", "avg_gpu_util",
         a["is_anomaly"].alias("is_anomaly"),
         a["forecast_value"].alias("expected_util"),
         a["lower_bound"].alias("lower_bound"),
         a["upper_bound"].alias("upper_bound"),
-        flag.alias("efficiency_flag"),
+        efficiency_flag(a, F.col("avg_gpu_util")).alias("efficiency_flag"),
     )
 
 

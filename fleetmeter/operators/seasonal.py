@@ -60,7 +60,8 @@ def fit_seasonal(windows: DataFrame, key: Sequence[str] = S.SERIES_KEY, value: s
     Added: n_before (windows preceding in the series), slot, trend, seasonal, residual, phi,
     forecast, rmse, n_errors, and the one-step-ahead values for a window placed directly after
     this one (next_trend, next_seasonal, next_phi, next_forecast, next_rmse, next_n_errors,
-    next_actual)."""
+    next_actual) and next_seasonal_by_slot, the seasonal terms of the slots 0 to period - 1 that a
+    window after this one would have."""
     key = list(key)
     y = F.col(value)
     w = Window.partitionBy(*key).orderBy(order)
@@ -93,9 +94,13 @@ def fit_seasonal(windows: DataFrame, key: Sequence[str] = S.SERIES_KEY, value: s
         seas = F.coalesce(F.element_at("_seas_by_slot", F.col("slot") + 1), F.lit(0.0))
         next_seas = F.coalesce(
             F.element_at("_seas_by_slot", F.pmod(F.col("slot") + 1, F.lit(period)) + 1), F.lit(0.0))
-        df = df.withColumn("seasonal", seas).withColumn("next_seasonal", next_seas)
+        after = F.transform("_seas_by_slot", lambda x, k: F.coalesce(
+            F.when(k == F.col("slot"), F.col("_seas_incl")).otherwise(x), F.lit(0.0)))
+        df = (df.withColumn("seasonal", seas).withColumn("next_seasonal", next_seas)
+              .withColumn("next_seasonal_by_slot", after))
     else:
-        df = df.withColumn("seasonal", F.lit(0.0)).withColumn("next_seasonal", F.lit(0.0))
+        df = df.withColumn("seasonal", F.lit(0.0)).withColumn("next_seasonal", F.lit(0.0)).withColumn(
+            "next_seasonal_by_slot", F.array_repeat(F.lit(0.0), period))
 
     # Step 4: residual and its lag-1 autocorrelation over pairs inside the history.
     r = F.col("residual")

@@ -50,8 +50,9 @@ def energy_kpi(energy: str | Column = "energy_joules_win", tokens: str | Column
 
 
 def window_metrics(telemetry: DataFrame, size_s: int = S.WINDOW_SECONDS, dedup: bool = True,
-                   key: Sequence[str] = S.SERIES_KEY) -> DataFrame:
+                   key: Sequence[str] = S.SERIES_KEY, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per series and window, keeping the integer ``window_start_ms`` used by the models.
+    `extra` names further aggregates of a window's rows, which follow the columns below.
 
     Columns: key..., window_start_ms, window_start, avg_gpu_util, gen_tokens_win,
     prompt_tokens_win, energy_joules_win, joules_per_1k_tokens."""
@@ -63,7 +64,8 @@ def window_metrics(telemetry: DataFrame, size_s: int = S.WINDOW_SECONDS, dedup:
         # tasks window by window.
         rows = rows.select(*S.TELEMETRY_COLUMNS, "window_start_ms").repartition(*key, "window_start_ms")
         rows = rows.dropDuplicates()
-    out = rows.groupBy(*key, "window_start_ms").agg(*window_gauges_and_counters(size_s))
+    out = rows.groupBy(*key, "window_start_ms").agg(
+        *window_gauges_and_counters(size_s), *[c.alias(n) for n, c in (extra or {}).items()])
     return out.select(
         *key,
         "window_start_ms",
@@ -73,6 +75,7 @@ def window_metrics(telemetry: DataFrame, size_s: int = S.WINDOW_SECONDS, dedup:
         "prompt_tokens_win",
         "energy_joules_win",
         energy_kpi().alias("joules_per_1k_tokens"),
+        *(extra or {}),
     )
 
 

@@ -25,6 +25,8 @@ COMPOSITION = {
     "range_violations": [], "power_load_check": [], "counter_decreases": [], "reset_aware_window_deltas": [], "model_fleet_efficiency": [],
     "telemetry_dedup": [], "frontier_mfu_mbu": [], "frontier_summary": [], "frontier_curve": [],
     "frontier_sanity": [], "unit_cost_frontier": [], "method_offset": [], "model_frontier_comparison": [],
+    "waste_episodes": _W, "deployment_timeline": _F, "calibrated_idle_risk": _F, "deployment_forecast_idle_hours": _F,
+    "fleet_power_envelope": [], "batching_headroom_plan": [], "production_frontier": [], "sweep_frontier_vs_published": _P,
     "sweep_run_summary": [], "idle_power_baseline": [], "run_timeline": [],
 }
 

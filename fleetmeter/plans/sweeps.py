@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.operators import frontier as FR
 from fleetmeter.operators import sweep as SW
 from fleetmeter.session import job_dir
-from fleetmeter.sources.frontier_csv import read_frontier, write_frontier
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.frontier_csv import read_frontier, write_frontier, write_reports
+from fleetmeter.sources.lake import materialize
+from fleetmeter.sources.tables import read_archive, read_table, write_archive
 
 
 def _samples(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +36,20 @@ def sweep_frontier(spark: SparkSession, root: str) -> DataFrame:
     return read_frontier(spark, path)
 
 
+def sweep_frontier_vs_published(spark: SparkSession, root: str) -> DataFrame:
+    """Published results of archived runs beside those that the samples give."""
+    return SW.frontier_against_reports(SW.efficiency_frontier(_samples(spark, root)), read_table(spark, root, "sweep_reports"))
+
+
+def sweep_archive_report(spark: SparkSession, root: str) -> DataFrame:
+    """Archives every run as gzipped JSON lines, then reports on the archives alone, also as CSV per run."""
+    base = job_dir(spark, "sweep_archive_report", root)
+    archived = read_archive(spark, write_archive(_samples(spark, root), f"{base}/archives"))
+    out = materialize(SW.archive_report(archived), f"{base}/report")
+    write_reports(out, f"{base}/report_csv")
+    return out
+
+
 def hardware_efficiency(spark: SparkSession, root: str) -> DataFrame:
     return SW.hardware_efficiency(_samples(spark, root), _specs(spark, root))
 

@@ -94,6 +94,15 @@ FRONTIER_SCHEMA = T.StructType(
     ]
 )
 
+PRODUCTS_SCHEMA = T.StructType(
+    [
+        T.StructField("gpu_model", T.StringType()),
+        T.StructField("tdp_w", T.DoubleType()),
+        T.StructField("peak_flops", T.DoubleType()),
+        T.StructField("peak_bw", T.DoubleType()),
+    ]
+)
+
 SPECS_SCHEMA = T.StructType(
     [
         T.StructField("model_id", T.StringType()),

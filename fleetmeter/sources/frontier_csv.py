@@ -25,6 +25,14 @@ def write_frontier(frontier: DataFrame, path: str, mode: str = "overwrite") -> N
         .csv(path))
 
 
+def write_reports(reports: DataFrame, path: str) -> None:
+    """One headed CSV per run, with run_id as a column; an empty field for NULL. The folders are named
+    by a hash of the run_id, which may hold any characters."""
+    (reports.withColumn("report", F.sha1(F.coalesce("run_id", F.lit("")).cast("binary")))
+        .repartition("report").sortWithinPartitions("report", "concurrency")
+        .write.mode("overwrite").partitionBy("report").option("header", "true").option("nullValue", "").csv(path))
+
+
 def read_frontier(spark: SparkSession, path: str) -> DataFrame:
     """Reads frontier CSV written by `write_frontier`; an empty field is NULL."""
     schema = T.StructType([*FRONTIER_CSV_SCHEMA.fields, T.StructField("run_id", T.StringType())])

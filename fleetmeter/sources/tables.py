@@ -19,6 +19,8 @@ _SCHEMAS = {
     "sweep_samples": S.SWEEP_SCHEMA,
     "sweep_frontiers": S.FRONTIER_SCHEMA,
     "model_specs": S.SPECS_SCHEMA,
+    "sweep_reports": S.FRONTIER_SCHEMA,
+    "gpu_products": S.PRODUCTS_SCHEMA,
 }
 
 
@@ -48,14 +50,25 @@ def read_telemetry(spark: SparkSession, source: str, streaming: bool = False, fm
 
 
 def read_archive(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Sweep archives stored as (gzipped) JSON lines, one run per file; run_id is the file name
-    without extensions."""
-    df = spark.read.schema(S.TELEMETRY_SCHEMA).json(paths)
+    """Sweep archives stored as (gzipped) JSON lines, one run per file. Lines without a run_id take
+    the file name without extensions."""
+    df = spark.read.schema(S.SWEEP_SCHEMA).json(paths)
     name = F.col("_metadata.file_name")
     run_id = F.regexp_replace(name, r"(\.jsonl?)?(\.gz)?$", "")
-    return df.select(run_id.alias("run_id"), *S.TELEMETRY_COLUMNS)
+    return df.select(F.coalesce("run_id", run_id).alias("run_id"), *S.TELEMETRY_COLUMNS)
+
+
+def write_archive(samples: DataFrame, path: str) -> str:
+    """Writes one gzipped JSON-lines file per run under `path`, replacing what is there.
+
+    The run's folder is named by a hash, since a run_id may hold any characters; every line carries
+    the run_id itself. Returns the path."""
+    archived = samples.withColumn("archive", F.sha1(F.coalesce("run_id", F.lit("")).cast("binary")))
+    (archived.repartition("archive").write.mode("overwrite").partitionBy("archive")
+        .option("compression", "gzip").json(path))
+    return path
 
 
 def for_deployments(df: DataFrame, ids: list[str] | None = None) -> DataFrame:
-    """Optional equality filter on the deployment; pushed down to the scan."""
-    return df if not ids else df.where(F.col("deployment_id").isin(list(ids)))
+    """Rows of the deployments in `ids`, all rows when it is None; pushed down to the scan."""
+    return df if ids is None else df.where(F.col("deployment_id").isin(list(ids)))

@@ -12,7 +12,8 @@ import pytest
 
 from fleetmeter.session import build_session
 
-TABLES = ["gpu_telemetry", "telemetry_messages", "metric_scrapes", "sweep_samples", "sweep_frontiers", "model_specs"]
+TABLES = ["gpu_telemetry", "telemetry_messages", "metric_scrapes", "sweep_samples", "sweep_frontiers", "model_specs",
+          "sweep_reports", "gpu_products"]
 
 
 def data_dir(name: str) -> str:
