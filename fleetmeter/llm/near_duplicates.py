@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     sets = stored(texts.join(compared.hint("merge"), "doc_id", "left_semi").mapInArrow(_as_sets, "doc_id long, items array<long>"), "shingle_sets")
     found = tested = None
     for pairs in (_starts, _between, _rest):
-        links = _likely(pairs(banded, sketches, found, similarity), sketches, similarity)
+        links = pairs(banded, sketches, found, similarity)
         if found is not None:
             links = links.join(tested, ["a", "b"], "left_anti")
         links = stored(links, "candidates")
@@ -200,7 +200,7 @@ def _starts(banded: DataFrame, sketches: DataFrame, found: None, similarity: flo
     """Every member of a bucket of the first bands with the smallest id of the bucket."""
     banded = banded.where(F.col("k") < FIRST_BANDS)
     buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a")), "buckets")
-    return banded.join(buckets, "band").select("a", F.col("doc_id").alias("b")).where("a < b").distinct()
+    return _likely(banded.join(buckets, "band").select("a", F.col("doc_id").alias("b")).where("a < b").distinct(), sketches, similarity)
 
 
 def _outsiders(banded: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -216,7 +216,7 @@ def _outsiders(banded: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFram
 def _between(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """The first document of a bucket's smallest component with every member outside that component."""
     _, outside = _outsiders(banded, found)
-    return outside.select(F.col("main").alias("a"), F.col("doc_id").alias("b")).distinct()
+    return _likely(outside.select(F.col("main").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches, similarity)
 
 
 def _rest(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
