@@ -8,19 +8,19 @@ threshold that separates the two classes best on a fifth of the labelled URLs ke
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmeter.llm.tables import slices, stored
+
 ORDER = 4
-#: Counters per order and class; n-grams share them by hash, which bounds the model at any corpus size.
-SIZE = 1 << 16
 SMOOTHING = 4.0
 _STEP = 0.01
+#: Weights are whole multiples of this, so their sums do not depend on the order of the rows.
+_UNIT = 2.0**-32
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -44,91 +44,68 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found, verdict
 
 
-def _places(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per order: counters of the n-grams and of their contexts, in one row per order; and the URL each
-    character belongs to. Zero bytes stand before every URL."""
-    texts = [(u or "").encode() for u in urls]
-    data = np.frombuffer(b"".join(b"\0" * ORDER + t for t in texts), np.uint8).astype(np.uint64)
-    lengths = np.array([len(t) for t in texts], np.int64)
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    at = np.arange(len(owner)) + ORDER * (owner + 1)
-    context, grams, contexts = np.zeros(len(at), np.uint64), [], []
+def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per byte of every URL; `gram` has the byte lowest and the `ORDER` before it above. Zero
+    bytes stand before every URL."""
+    for batch in slices(batches, 4096):
+        texts = [u or b"" for u in batch.column("url").to_pylist()]
+        data = np.frombuffer(b"".join(b"\0" * ORDER + t for t in texts), np.uint8).astype(np.int64)
+        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        at = np.arange(len(owner)) + ORDER * (owner + 1)
+        gram = sum(data[at - k] << 8 * k for k in range(ORDER + 1))
+        yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(owner)), pa.array(gram),
+                                          batch.column("accepted").take(pa.array(owner))], names=["row", "gram", "accepted"])
+
+
+def _weights(grams: DataFrame) -> DataFrame:
+    """gram and weight, its log-likelihood under the accepted model less that under the rejected one in
+    `_UNIT`s, for every row of `grams (gram long, good long, bad long)`, the counts by class.
+
+    Shorter n-grams are the ends of the longest ones, so their counts are sums over these. Each
+    context, and each shorter n-gram, meets at most 256 longer ones."""
+    shorter = None
     for order in range(ORDER + 1):
-        if order:
-            context = (context + data[at - order] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        gram = (context ^ (context >> np.uint64(29))) + (data[at] + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
-        for rows, keys in ((grams, gram * np.uint64(0x94D049BB133111EB)), (contexts, context * np.uint64(0xD6E8FEB86659FD93))):
-            rows.append((keys >> np.uint64(48)).astype(np.int64) + order * SIZE)
-    return np.array(grams), np.array(contexts), owner
-
-
-@dataclass
-class UrlModel:
-    """Counters of n-grams and contexts, shaped (class, counter), and the threshold."""
-
-    grams: np.ndarray
-    contexts: np.ndarray
-    threshold: float = 0.0
-
-    def scores(self, urls: list[str | None]) -> np.ndarray:
-        """Log-likelihood per character under the accepted model less that under the rejected one; 0
-        for an empty URL."""
-        grams, contexts, owner = _places(urls)
-        sums = []
-        for kind in (0, 1):
-            chance = np.full(len(owner), 1 / 256)
-            for order in range(ORDER + 1):
-                chance = ((self.grams[kind][grams[order]] + SMOOTHING * chance)
-                          / (self.contexts[kind][contexts[order]] + SMOOTHING))
-            sums.append(np.bincount(owner, np.log(np.minimum(chance, 1.0)), minlength=len(urls)))
-        return (sums[0] - sums[1]) / np.maximum(1, np.bincount(owner, minlength=len(urls)))
-
-
-def train(labelled: DataFrame) -> UrlModel:
-    """Fits the models on every row of `labelled (url string, accepted boolean)`; rows with a null are
-    left out. Without rows of both classes, every URL passes."""
-    labelled = labelled.where("url is not null and accepted is not null").withColumn("kept_out", F.pmod(F.xxhash64("url"), F.lit(5)) == 0)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 2, (ORDER + 1) * SIZE), np.int64)
-        for batch in batches:
-            accepted = np.array(batch.column("accepted").to_pylist(), bool)
-            urls = np.array(batch.column("url").to_pylist(), object)
-            for kind, rows in enumerate((accepted, ~accepted)):
-                for table, places in enumerate(_places(list(urls[rows]))[:2]):
-                    sums[kind, table] += np.bincount(places.ravel(), minlength=sums.shape[2])
-        flat = sums.ravel()
-        used = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used])], names=["counter", "n"])
-
-    counted = (labelled.where("not kept_out").select("url", "accepted").mapInArrow(count, "counter long, n long")
-               .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
-    sums = np.zeros(2 * 2 * (ORDER + 1) * SIZE, np.float32)
-    sums[counted["counter"]] = counted["n"]
-    sums = sums.reshape(2, 2, -1)
-    model = UrlModel(sums[:, 0], sums[:, 1])
-
-    score = _scorer(model)
-    level = F.round(F.greatest(F.lit(-20.0), F.least(F.lit(20.0), score("url"))) / _STEP).cast("int")
-    levels = (labelled.where("kept_out").select(level.alias("level"), "accepted").groupBy("level")
+        end = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        counts = (grams.groupBy(end.alias("gram")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+                  .select("*", F.sum("good").over(context).alias("all_good"), F.sum("bad").over(context).alias("all_bad")))
+        before = {"good": F.lit(1 / 256), "bad": F.lit(1 / 256)}
+        if shorter is not None:
+            counts = counts.join(shorter, F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)) == F.col("end"))
+            before = {kind: F.col(f"{kind}_chance") for kind in before}
+        chances = [((F.col(kind) + SMOOTHING * chance) / (F.col(f"all_{kind}") + SMOOTHING)).alias(f"{kind}_chance") for kind, chance in before.items()]
+        shorter = counts.select(F.col("gram").alias("end"), *chances)
+    return shorter.select(F.col("end").alias("gram"), F.round((F.log("good_chance") - F.log("bad_chance")) / _UNIT).cast("long").alias("weight"))
+
+
+def url_scores(urls: DataFrame) -> DataFrame:
+    """row and score for every row of `urls (row long, url string, accepted boolean)` with a character.
+
+    The score is the log-likelihood per character under the model of the accepted URLs less that
+    under the model of the rejected ones; a null in `accepted` keeps a row out of both. All n-grams
+    are counted in tables, whatever their number, and `row` must be unique."""
+    characters = stored(urls.select("row", F.col("url").cast("binary").alias("url"), "accepted")
+                        .mapInArrow(_characters, "row long, gram long, accepted boolean"), "url_characters")
+    grams = stored(characters.groupBy("gram").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")), "url_grams")
+    weights = stored(_weights(grams), "url_weights")
+    return (characters.select("row", "gram").join(weights, "gram").groupBy("row")
+            .agg((F.sum("weight") * _UNIT / F.count("weight")).alias("score")))
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The score from which on `scored (score double, accepted boolean)` is best accepted; without rows
+    of both classes, every URL passes."""
+    level = F.round(F.greatest(F.lit(-20.0), F.least(F.lit(20.0), "score")) / _STEP).cast("int")
+    levels = (scored.select(level.alias("level"), "accepted").groupBy("level")
               .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")).toPandas().sort_values("level"))
     good, bad = levels["good"].to_numpy(float), levels["bad"].to_numpy(float)
-    if good.sum() and bad.sum():
-        # Accepting from level k on: the good ones at or above it, the bad ones below it.
-        right = (good.sum() - np.cumsum(good) + good) / good.sum() + (np.cumsum(bad) - bad) / bad.sum()
-        best = levels["level"].to_numpy()[right.argmax()]
-        below = levels["level"].to_numpy()[max(0, right.argmax() - 1)]
-        model.threshold = float(best + below) / 2 * _STEP
-    else:
-        model.threshold = -np.inf
-    return model
-
-
-def _scorer(model: UrlModel):
-    @F.pandas_udf("double")
-    def score(url: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(url.tolist()))
-    return score
+    if not (good.sum() and bad.sum()):
+        return -np.inf
+    # Accepting from level k on: the good ones at or above it, the bad ones below it.
+    right = (good.sum() - np.cumsum(good) + good) / good.sum() + (np.cumsum(bad) - bad) / bad.sum()
+    best = levels["level"].to_numpy()[right.argmax()]
+    below = levels["level"].to_numpy()[max(0, right.argmax() - 1)]
+    return float(best + below) / 2 * _STEP
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -140,8 +117,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     host, path = host_and_path("url")
     ruled = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    ruled = ruled.select("*", rule.alias("rule"), verdict.alias("ruled"))
-    model = train(ruled.select("url", (F.col("ruled") == "allow").alias("accepted")))
-    scored = ruled.withColumn("score", _scorer(model)("url"))
-    passed = F.when(F.col("score") >= model.threshold, "allow").otherwise("block")
+    ruled = stored(ruled.select(F.monotonically_increasing_id().alias("row"), "*", rule.alias("rule"), verdict.alias("ruled")), "ruled_urls")
+    accepted, kept_out = F.col("ruled") == "allow", F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    scores = url_scores(ruled.select("row", "url", F.when(~kept_out, accepted).alias("accepted")))
+    scored = stored(ruled.join(scores, "row", "left").withColumn("score", F.coalesce("score", F.lit(0.0))), "scored_urls")
+    threshold = best_threshold(scored.where(kept_out & F.col("ruled").isNotNull()).select("score", accepted.alias("accepted")))
+    passed = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", passed).alias("verdict"), "score")

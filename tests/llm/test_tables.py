@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmeter.llm import url_filter, web_archive
 from fleetmeter.llm.components import connected_components
@@ -67,3 +71,25 @@ def test_urls_by_rule_and_by_model(spark):
     assert sum(r["verdict"] == "allow" for r in found[600:650]) >= 48 and sum(r["verdict"] == "block" for r in found[650:700]) >= 48
     assert [(r["host"], r["path"], r["rule"]) for r in found[700:]] == [
         ("", "", None), ("", "", None), ("www.x.good", "/a", "good/"), ("x.good", "", None), ("notgood", "/", None), ("a.good", "/private/1", "good/private")]
+
+
+def test_url_scores_count_every_ngram(spark):
+    rng = np.random.default_rng(6)
+    urls = [f"http://a.{('good', 'bad', 'new')[k % 3]}/{''.join(rng.choice(list('abcdefghijklmnopqrstuvwxyz0123456789'), 40))}" for k in range(1500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    kept_out = {r["page_id"] for r in pages.where(F.pmod(F.xxhash64("url"), F.lit(5)) == 0).collect()}
+    ends = lambda url: [("\0" * 4 + url)[k : k + 5] for k in range(len(url))]
+    counts = [Counter(), Counter()]
+    for k, url in enumerate(urls):
+        if k % 3 < 2 and k not in kept_out:
+            counts[k % 3].update((kind, end[4 - n : 5 - (kind == "context")]) for end in ends(url) for n in range(5) for kind in ("gram", "context"))
+
+    def likelihood(seen, end):
+        chance = 1 / 256
+        for n in range(5):
+            chance = (seen["gram", end[4 - n :]] + 4 * chance) / (seen["context", end[4 - n : 4]] + 4)
+        return math.log(chance)
+
+    found = {r["page_id"]: r["score"] for r in url_filter.judge_urls(pages, [("good/", "allow"), ("bad/", "block")]).collect()}
+    for k, url in enumerate(urls):
+        assert found[k] == pytest.approx(sum(likelihood(counts[0], e) - likelihood(counts[1], e) for e in ends(url)) / len(url), abs=1e-5)
