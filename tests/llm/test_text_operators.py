@@ -134,7 +134,7 @@ def test_fingerprints_match_brute_force():
         hashes, places = winnowing.fingerprint(text)
         if len(text) <= 2000 and len(text) >= winnowing.GRAM:
             grams = winnowing.gram_hashes(np.frombuffer(text.encode("utf-32-le"), "<u4"))
-            size = min(winnowing.WINDOW, len(grams))
+            size = min(winnowing.window_size(len(text)), len(grams))
             want = sorted({max(range(s, s + size), key=lambda k: (-int(grams[k]), k)) for s in range(len(grams) - size + 1)})
             assert places.tolist() == want
         assert len(hashes) == len(places) and (len(hashes) > 0) == (len(text) > 0)
@@ -142,6 +142,14 @@ def test_fingerprints_match_brute_force():
     assert np.intersect1d(winnowing.fingerprint(prose(50) + shared)[0], winnowing.fingerprint(shared + prose(70))[0]).size
 
 
+def test_half_a_text_leaves_a_common_hash():
+    for length in [*range(1, 300), 500, 805, 806, 2000]:
+        for other in (length, length // 2, length // 7, 0):
+            text, after = prose(length)[:length], prose(other + 1)[:other].upper()
+            copy = text[: length - length // 2] + after[: length // 2]
+            assert winnowing.likeness(winnowing.fingerprint(text)[0], winnowing.fingerprint(copy)[0]) > 0, (length, other)
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 500])
 def test_every_row_meets_its_successor(documents, rows):
     ids = RNG.sample(range(-1000, 100_000), rows)
