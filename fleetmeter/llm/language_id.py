@@ -3,7 +3,7 @@
 A text is a vector of hashed character n-gram counts (one to three letters, lower case), damped,
 weighted by inverse document frequency and scaled to length 1. Each language has a few centroids, the
 clusters of a sample of its texts, and a text gets the language of the centroid with the largest
-cosine. One that is farther from all centroids than any text of the language can be expected to be is
+cosine. One that is much farther from the centroids than nearly all texts of the language are is
 rejected."""
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ BUCKETS = 1 << 13
 CLUSTERS = 3
 #: Texts per language that the centroids are fitted on, about; document frequencies count all texts.
 SAMPLE = 600
-#: No text with at least this cosine to a centroid is rejected.
-MOST_DISTANT = 0.1
+#: A cluster with a smaller share of the sample holds stray texts, often of another language.
+LEAST_SHARE = 0.02
+#: Texts are rejected below `MARGIN` times the cosine that all but `FAR_SHARE` of the sample reach.
+FAR_SHARE, MARGIN = 0.01, 0.6
+#: Texts with fewer different n-grams lie farther out, so their limit falls with the root of the number.
+FEW_NGRAMS = 200
 _STRETCH = 1 << 20
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -72,6 +76,22 @@ def cluster(vectors: np.ndarray, clusters: int = CLUSTERS, rounds: int = 10) ->
     return centroids
 
 
+def describe(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """Centroids of a language's sample and the least cosine that counts as the language.
+
+    Each text is measured against the others of its cluster, so a sample of few texts, which says
+    little about the rest, gives a low limit."""
+    centroids = cluster(vectors)
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    centroids = centroids[sizes >= LEAST_SHARE * len(vectors)]
+    cosines = vectors @ centroids.T
+    nearest = cosines.argmax(axis=1)
+    sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(len(centroids))])
+    others = sums[nearest] - vectors
+    cosines[np.arange(len(vectors)), nearest] = (others * vectors).sum(axis=1) / np.maximum(np.linalg.norm(others, axis=1), 1e-3)
+    return centroids, max(0.0, MARGIN * float(np.quantile(cosines.max(axis=1), FAR_SHARE)))
+
+
 @dataclass
 class LanguageModel:
     """Centroids with their languages, the least cosine that counts as the language, n-gram weights."""
@@ -89,7 +109,8 @@ class LanguageModel:
         cosines = _vectors(counts, self.weights) @ self.centroids.T
         best, some = cosines.argmax(axis=1), counts.any(axis=1)
         score = np.where(some, np.clip(cosines.max(axis=1), 0, 1), 0.0).astype(float)
-        return ([self.languages[b] if s else "und" for b, s in zip(best, some)], score, ~some | (score < self.least[best]))
+        least = self.least[best] * np.sqrt(np.minimum(1, (counts > 0).sum(axis=1) / FEW_NGRAMS))
+        return [self.languages[b] if s else "und" for b, s in zip(best, some)], score, ~some | (score < least)
 
 
 def train(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
@@ -118,10 +139,7 @@ def train(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         vectors = _vectors(vectors[vectors.any(axis=1)], weights)
         if not len(vectors):
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
-        centroids = cluster(vectors)
-        # Short texts lie far out; a third of the smallest cosine of the sample leaves room for rarer ones.
-        # A sample of texts much alike says little about the others, hence the limit.
-        least = min(MOST_DISTANT, float((vectors @ centroids.T).max(axis=1).min()) / 3)
+        centroids, least = describe(vectors)
         return pd.DataFrame({"lang": key[0], "centroid": [c.astype("<f4").tobytes() for c in centroids], "least": least})
 
     sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}

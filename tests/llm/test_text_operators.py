@@ -106,6 +106,17 @@ def test_languages_of_held_out_texts(documents):
     assert all(found[k]["lang_pred"] == "und" and found[k]["rejected"] for k in (-1, -2, -3)) and found[-4]["rejected"]
 
 
+def test_unlearned_language_of_the_same_script_is_rejected(documents):
+    letters = {"aa": "abcdeilmnorst", "bb": "aeghijkouvwz", "cc": "aehilnpqrsuxy"}
+    word = {lang: ["".join(RNG.choices(x, k=RNG.randint(2, 7))) for _ in range(300)] for lang, x in letters.items()}
+    text = lambda lang: " ".join(RNG.choices(word[lang], k=RNG.randint(30, 90)))
+    # Two texts in the third language carry the wrong label.
+    rows = [(k, text("cc" if k < 2 else "ab"[k % 2] * 2), "ab"[k % 2] * 2) for k in range(600)]
+    model = language_id.train(documents([(*r, None) for r in rows]))
+    assert np.mean(model.predict([text("cc") for _ in range(200)])[2]) >= 0.95
+    assert not any(model.predict([text("ab"[k % 2] * 2) for k in range(200)])[2])
+
+
 def test_base_spans_match_the_plain_patterns():
     parts = ["a.b@x.com", "@", "x@y", "a@b.c.d@e.f", "1.2.3.4", "999.1.1.1", "1.2.3.4.5.6.7.8", "+1 (017) 555-7713", "4111 1111 1111 1111",
              "4111-1111-1111-1111", "+12", " ", "é", "..", "12", "-", "%", "\n"]
