@@ -117,19 +117,19 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = [odd_sketch(s) for s in sets]
         samples = np.stack([minhashes(s) if len(s) else np.zeros(SAMPLES, np.uint32) for s in sets])
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+            batch.column("node"), batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
             _lists(band_keys(samples)), _lists(np.stack([s for s, _ in sketches])), pa.array([n for _, n in sketches], pa.int64())],
-            names=["doc_id", "text_hash", "n_shingles", "digest", "bands", "sketch", "samples"])
+            names=["node", "doc_id", "text_hash", "n_shingles", "digest", "bands", "sketch", "samples"])
 
 
 def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"),
+            [batch.column("node"),
              pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)], dtype=np.int32),
-                                      np.concatenate(sets).view(np.int64))], names=["doc_id", "items"])
+                                      np.concatenate(sets).view(np.int64))], names=["node", "items"])
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -142,18 +142,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     doc_id are each judged by their own text. Other columns are ignored."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
-    signed = stored(texts.mapInArrow(
-        _sign, "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch array<long>, samples long"), "signatures")
-    members = with_representative(signed.select("doc_id", "text_hash", "n_shingles", "digest"), "doc_id", ["digest"])
-    members = stored(members.select("doc_id", "text_hash", "n_shingles", "rep"), "members")
-
-    classes = members.where("doc_id = rep").select("doc_id").distinct()
-    nodes = stored(signed.where("n_shingles > 0").join(classes, "doc_id", "left_semi").select("doc_id", "bands", "sketch", "samples"), "nodes")
+    # Every row is a node of its own, since different texts may share a doc_id.
+    signed = stored(texts.withColumn("node", F.monotonically_increasing_id()).mapInArrow(
+        _sign, "node long, doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>, sketch array<long>, samples long"), "signatures")
+    own = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "node")).alias("own")
+    members = with_representative(signed.select("doc_id", "text_hash", "n_shingles", "digest", "node", own), "own", ["digest"])
+    members = stored(members.select("doc_id", "text_hash", "n_shingles", "node", F.col("rep.node").alias("rep"), F.col("rep.doc_id").alias("rep_id")), "members")
+
+    classes = members.where("node = rep").select("node")
+    nodes = stored(signed.where("n_shingles > 0").join(classes, "node", "left_semi")
+                   .select("node", "doc_id", "text_hash", "bands", "sketch", "samples"), "nodes")
     banded = _bucket_members(nodes)
     # The ids grow with the table, so the texts are shuffled to meet them at any size.
-    compared = stored(banded.select("doc_id").distinct(), "compared")
-    sketches = stored(nodes.join(compared, "doc_id", "left_semi").select("doc_id", "sketch", "samples"), "sketches")
-    sets = stored(texts.join(compared.hint("merge"), "doc_id", "left_semi").mapInArrow(_as_sets, "doc_id long, items array<long>"), "shingle_sets")
+    compared = stored(nodes.join(banded.select("node").distinct(), "node", "left_semi")
+                      .select("node", "doc_id", "text_hash", "sketch", "samples"), "compared")
+    sketches = compared.select("node", "sketch", "samples")
+    sets = stored(texts.join(compared.select("node", "doc_id", "text_hash").hint("merge"), ["doc_id", "text_hash"])
+                  .select("node", "text").mapInArrow(_as_sets, "node long, items array<long>"), "shingle_sets")
     found = tested = None
     for pairs in (_starts, _between, _rest):
         links = _likely(pairs(banded, sketches, found, similarity), sketches, similarity)
@@ -166,8 +171,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
             if found is not None:
                 links = links.union(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
             found = stored(connected_components(links), "components")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep"))
-    return (members.join(found.withColumnRenamed("node", "rep"), "rep", "left")
+    smallest = stored(found.join(nodes.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest_ids")
+    named = stored(found.join(smallest, "component").select(F.col("node").alias("rep"), "smallest"), "named_components")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "rep_id"))
+    return (members.join(named, "rep", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), "text_hash")
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_hash"))
@@ -181,55 +188,55 @@ def _near(similarity: float) -> Column:
 
 def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose sketches leave the similarity possible."""
-    left, right = (sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"{c}_sketch"), F.col("samples").alias(f"{c}_samples")) for c in "ab")
+    left, right = (sketches.select(F.col("node").alias(c), F.col("sketch").alias(f"{c}_sketch"), F.col("samples").alias(f"{c}_samples")) for c in "ab")
     return (pairs.join(left, "a").join(right, "b")
             .where(_near(similarity))
             .select("a", "b"))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """doc_id, band and k, the band's number, wherever another document has the same band.
+    """node, band and k, the band's number, wherever another document has the same band.
 
     Most bands belong to one document only, so the comparisons read this small table."""
-    banded = nodes.select("doc_id", F.posexplode("bands").alias("k", "band"))
-    shared = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("band"), "shared_bands")
-    return stored(banded.join(shared, "band", "left_semi").select("doc_id", "k", "band"), "bucket_members")
+    banded = nodes.select("node", F.posexplode("bands").alias("k", "band"))
+    shared = stored(banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("band"), "shared_bands")
+    return stored(banded.join(shared, "band", "left_semi").select("node", "k", "band"), "bucket_members")
 
 
 def _starts(banded: DataFrame, sketches: DataFrame, found: None, similarity: float) -> DataFrame:
     """Every member of a bucket of the first bands with the smallest id of the bucket."""
     banded = banded.where(F.col("k") < FIRST_BANDS)
-    buckets = stored(banded.groupBy("band").agg(F.min("doc_id").alias("a")), "buckets")
-    return banded.join(buckets, "band").select("a", F.col("doc_id").alias("b")).where("a < b").distinct()
+    buckets = stored(banded.groupBy("band").agg(F.min("node").alias("a")), "buckets")
+    return banded.join(buckets, "band").select("a", F.col("node").alias("b")).where("a < b").distinct()
 
 
 def _outsiders(banded: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All bucket members with their components, and those outside the bucket's smallest component."""
-    placed = stored(banded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                    .select("doc_id", "band", F.coalesce("component", "doc_id").alias("component")), "placed")
+    placed = stored(banded.join(found, "node", "left")
+                    .select("node", "band", F.coalesce("component", "node").alias("component")), "placed")
     mixed = stored(placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"))
                    .where("main < other").select(F.col("band").alias("mixed"), "main"), "mixed_buckets")
     outside = placed.join(mixed, (F.col("band") == F.col("mixed")) & (F.col("component") != F.col("main")))
-    return placed, outside.select("band", "doc_id", "component", "main")
+    return placed, outside.select("band", "node", "component", "main")
 
 
 def _between(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """The first document of a bucket's smallest component with every member outside that component."""
     _, outside = _outsiders(banded, found)
-    return outside.select(F.col("main").alias("a"), F.col("doc_id").alias("b")).distinct()
+    return outside.select(F.col("main").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def _rest(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """All likely pairs of one bucket that are still in different components."""
     placed, outside = _outsiders(banded, found)
-    outside = stored(outside.join(sketches, "doc_id"), "outsiders")
-    left = outside.select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
+    outside = stored(outside.join(sketches, "node"), "outsiders")
+    left = outside.select("band", F.col("node").alias("a"), F.col("component").alias("a_component"),
                           F.col("sketch").alias("a_sketch"), F.col("samples").alias("a_samples"))
     # Sketches are attached only to members of buckets that have outsiders.
     members = placed.withColumnRenamed("band", "b_band").join(
         stored(outside.select(F.col("band").alias("b_band")).distinct(), "open_buckets"), "b_band", "left_semi")
-    right = members.join(sketches, "doc_id").select(
-        F.col("doc_id").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"),
+    right = members.join(sketches, "node").select(
+        F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"),
         F.col("samples").alias("b_samples"), "b_band")
     apart = (F.col("band") == F.col("b_band")) & (F.col("a_component") != F.col("b_component")) & _near(similarity)
     return left.join(right, apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -237,7 +244,7 @@ def _rest(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab")
+    left, right = (sets.select(F.col("node").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab")
     both = F.size(F.array_intersect("a_items", "b_items"))
     either = F.size("a_items") + F.size("b_items") - both
     # Whole per cent on both sides keep the comparison exact.

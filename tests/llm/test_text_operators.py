@@ -56,6 +56,14 @@ def test_near_duplicates_match_brute_force(documents):
         assert r["kept"] == (r["doc_id"] is None or r["doc_id"] == r["component_id"])
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, documents):
+    base, alone = prose(120), prose(120)
+    table = documents([(1, base), (5, edited(base, 1)), (5, alone), (7, edited(alone, 1)), (9, prose(120))])
+    found = sorted((r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(table).collect())
+    assert found == [(1, 1, True), (5, 1, False), (5, 5, True), (7, 5, False), (9, 9, True)]
+    assert {r["text"] for r in corpus_pipeline.one_of_each_group(spark, table, "").collect()} >= {base, alone}
+
+
 def test_repeated_lines_match_brute_force(documents):
     lines = ["Common  line", "rare", "", "  ", "É", "é", "All rights reserved"]
     rows = [(k, None if k == 3 else "\n".join(RNG.choices(lines, k=RNG.randint(1, 6)) + [f"own {k}"])) for k in range(30)]
