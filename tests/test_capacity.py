@@ -11,7 +11,7 @@ from fleetmeter.operators.medians import exact_medians
 from fleetmeter.plans import capacity, sweeps
 from fleetmeter.sources.tables import read_archive, write_archive
 
-from conftest import data_dir
+from comparing import data_dir
 
 
 def test_archives_hold_one_gzipped_file_per_run_and_read_back_unchanged(spark, tmp_path):

@@ -16,7 +16,7 @@ from fleetmeter.sources.messages import decode_messages
 from fleetmeter.sources.tables import read_table
 from fleetmeter.streaming.jobs import Pipeline
 
-from conftest import data_dir
+from comparing import data_dir
 
 HOUR_MS = 3_600_000
 T0 = 1_793_577_600_000

@@ -14,7 +14,7 @@ from fleetmeter.operators.windows import counter_decreases, reset_aware_deltas
 from fleetmeter.plans import fleet, monitor, records
 from fleetmeter.sources.tables import read_table
 
-from conftest import _close, _norm, _sort_key, data_dir
+from comparing import _close, _norm, _sort_key, data_dir
 
 
 def _rows(df):

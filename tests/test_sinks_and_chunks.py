@@ -14,7 +14,7 @@ from fleetmeter.plans.reference import reference_sql
 from fleetmeter.sources.tables import read_table
 from fleetmeter.sources.frontier_csv import read_frontier, write_frontier
 
-from conftest import assert_same_rows, data_dir, duck
+from comparing import assert_same_rows, data_dir, duck
 
 
 def test_frontier_csv_round_trip(spark):
