@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.llm import language_id, winnowing
+from fleetmeter.llm.decontamination import benchmark_words
 from fleetmeter.llm.embedding_links import linked_embeddings
 from fleetmeter.llm.near_duplicates import near_duplicates
 from fleetmeter.llm.neighbours import map_with_next
 from fleetmeter.llm.packing import pack_documents
 from fleetmeter.llm.personal_data import BASE_KINDS, find_personal_data
+from fleetmeter.llm.phrases import collocations
 from fleetmeter.llm.repeated_lines import drop_repeated_lines
 from fleetmeter.llm.source_mix import mix_sources
 from fleetmeter.llm.tables import read
+from fleetmeter.llm.token_alignment import align_tokenizers
 from fleetmeter.llm.url_filter import judge_urls
 from fleetmeter.llm.web_archive import read_archives, write_archives
 
@@ -98,3 +101,24 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document at similarity 0.75."""
     return near_duplicates(read(spark, root, "documents"))
+
+
+def phrase_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(read(spark, root, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in windows of ten that a benchmark item has, and whose items these are."""
+    docs, benchmark = (spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") for name in ("documents", "benchmark"))
+    hit = F.size("hit_words").cast("long")
+    return benchmark_words(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Groups and overlaps of every document's tokens under two vocabularies."""
+    aligned = align_tokenizers(read(spark, root, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select(*[c for c in aligned.columns if c != "groups"], digest.alias("groups_sha256"))
