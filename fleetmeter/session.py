@@ -88,6 +88,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes the folder `path` and those above it, where they are missing."""
+    files, p = _file_system(spark, path)
+    files.mkdirs(p)
+
+
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Moves `path` to the name `to`, which must be free."""
+    files, p = _file_system(spark, path)
+    if not files.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"{path} could not be renamed to {to}")
+
+
 def _file_system(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
