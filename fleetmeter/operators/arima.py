@@ -3,11 +3,11 @@
 For each window the model is fitted on the ``history`` windows before it (for the forecast:
 up to and including it) and only on those:
 
-1. decomposition with period 12: the mean of the 12 preceding windows as the trend, per-slot means of
-   the detrended values as the seasonal part, the rest as the remainder;
-2. an AR(2) model (ARIMA(2,0,0)) on the remainder, fitted by least squares;
-3. forecast = last trend + seasonal of the target slot + AR prediction; bounds are
-   forecast -/+ z * the in-sample one-step error.
+1. a seasonal-trend decomposition with period 12: the trend by local regression, a mean per slot as the
+   season, both robust against outliers, the rest as the remainder;
+2. an ARMA model of the remainder, its order chosen by information criterion;
+3. forecast = last trend + season of the target slot + ARMA prediction; bounds are forecast -/+ z * the
+   one-step error that the fit implies.
 
 Distribution: Spark numbers each series' windows (a JVM window function), then splits every
 series into chunks of ``chunk_rows`` windows. Each chunk also receives the ``history`` windows
@@ -18,8 +18,6 @@ series.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -27,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetmeter import schema as S
+from fleetmeter.operators.decomposition import LONG_ORDER, ArmaFits, decompose, trend_uncertainty
 from fleetmeter.operators.seasonal import (ANOMALY_COLUMNS, FORECAST_COLUMNS, FORECAST_ELEMENT, FORECAST_MIN_TRAINING,
                                            MIN_TRAINING, PERIOD, Z_95)
 
 HISTORY = 240
-CHUNK_ROWS = 4096
-AR_ORDER = 2
+CHUNK_ROWS = 1024
+TREND_SPAN = 45
+#: Histories that are fitted at once.
+FITTED_AT_ONCE = 512
 STEP_MS = S.WINDOW_SECONDS * 1000
 
 _OUT = T.StructType([
@@ -43,89 +44,53 @@ _OUT = T.StructType([
     T.StructField("a_rmse", T.DoubleType()),
     T.StructField("f_forecast", T.DoubleType()),
     T.StructField("f_rmse", T.DoubleType()),
-    T.StructField("f_n", T.LongType()),
+    T.StructField("f_aic", T.DoubleType()),
 ])
 
 
-def fit_model(y: np.ndarray, slots: np.ndarray, period: int = PERIOD, order: int = AR_ORDER):
-    """Fits the model on history `y` (time order). Returns (level, seasonal, coef, remainder
-    tail, rmse, number of errors), or None when the history is too short."""
-    n = len(y)
-    if n < period + order + 3:
-        return None
-    csum = np.concatenate([[0.0], np.cumsum(y)])
-    # Trend of row i: mean of the `period` rows before it, as it is known at forecast time.
-    idx = np.arange(period, n)
-    trend = (csum[idx] - csum[idx - period]) / period
-    detr = y[idx] - trend
-    s = slots[idx]
-    counts = np.bincount(s, minlength=period)
-    sums = np.bincount(s, weights=detr, minlength=period)
-    seasonal = np.divide(sums, counts, out=np.zeros(period), where=counts > 0)
-    rem = detr - seasonal[s]
-    if rem.size <= order + 1:
-        return None
-    X = np.column_stack([rem[order - j - 1:len(rem) - j - 1] for j in range(order)])
-    target = rem[order:]
-    coef, *_ = np.linalg.lstsq(X, target, rcond=None)
-    coef = np.clip(coef, -0.99, 0.99)
-    resid = target - X @ coef
-    # In-sample errors understate out-of-sample ones by the fitted parameters.
-    dof = max(resid.size - (period + order), 1)
-    rmse = float(math.sqrt(np.sum(resid ** 2) / dof))
-    level = (csum[n] - csum[n - period]) / period
-    return level, seasonal, coef, rem[::-1][:order], rmse, int(resid.size)
-
-
-def predict(model, target_slot: int) -> tuple[float, float, int]:
-    """(forecast, rmse, number of errors) of a fitted model for the next window in `target_slot`."""
-    level, seasonal, coef, tail, rmse, n = model
-    return float(level + seasonal[target_slot] + np.dot(coef, tail)), rmse, n
-
-
-def fit_predict(y: np.ndarray, slots: np.ndarray, target_slot: int, period: int = PERIOD,
-                order: int = AR_ORDER) -> tuple[float, float, int] | None:
-    """Fits on history `y` and predicts the next value in `target_slot` (None if too short)."""
-    model = fit_model(y, slots, period, order)
-    return predict(model, target_slot) if model is not None else None
-
-
-_FITTED = ["a_forecast", "a_rmse", "f_forecast", "f_rmse", "f_n"]
+def fit_ends(y: np.ndarray, slots: np.ndarray, ends: np.ndarray, history: int = HISTORY) -> np.ndarray:
+    """A model of the `history` values before each of `ends`: its forecast for each slot that the next
+    value may fall into, the forecast's error, and the AIC. NaN where too few values are known."""
+    padded = np.concatenate([np.full(history, np.nan), np.where(np.isfinite(y), y, np.nan)])
+    padded_slots = np.concatenate([np.zeros(history, np.int64), slots])
+    out = np.full((len(ends), PERIOD + 2), np.nan)
+    per_value, at_end = trend_uncertainty(history, TREND_SPAN)
+    for start in range(0, len(ends), FITTED_AT_ONCE):
+        part = slice(start, start + FITTED_AT_ONCE)
+        places = ends[part] + np.arange(history)[:, None]
+        values, known = padded[places], np.isfinite(padded[places])
+        trend, season, remainder = decompose(values, padded_slots[places], PERIOD, TREND_SPAN)
+        fits = ArmaFits(remainder, known)
+        forecast = trend[-1] + season + fits.following
+        # Fitted parameters make past errors smaller than new ones; the trend's own error adds to those.
+        freedom = np.maximum(fits.n * (1 - per_value) - PERIOD - fits.parameters, 1)
+        error = np.sqrt(fits.squares / freedom * (1 + at_end))
+        enough = (fits.n > 2) & (known.sum(axis=0) >= PERIOD + LONG_ORDER)
+        out[part] = np.where(enough, np.vstack([forecast, error, fits.aic + 2 * PERIOD]), np.nan).T
+    return out
+
+
+_FITTED = ["a_forecast", "a_rmse", "f_forecast", "f_rmse", "f_aic"]
 
 
 def _fit_chunk(pdf: pd.DataFrame, passthrough: list[str], history: int = HISTORY) -> pd.DataFrame:
     pdf = pdf.sort_values("n_before", kind="stable")
     y = pdf["avg_gpu_util"].to_numpy(dtype=float)
-    ws = pdf["window_start_ms"].to_numpy(dtype=np.int64)
-    slots = (ws // STEP_MS) % PERIOD
-    nb = pdf["n_before"].to_numpy(dtype=np.int64)
-    halo = pdf["_halo"].to_numpy(dtype=bool)
-    cache: dict[int, object] = {}
-
-    def fit_until(end: int):
-        """Model fitted on the finite values of the `history` rows before position `end`; the forecast from row i and
-        the anomaly fit of row i + 1 share one fit."""
-        if end not in cache:
-            cache.clear()
-            known = max(0, end - history) + np.flatnonzero(np.isfinite(y[max(0, end - history):end]))
-            cache[end] = fit_model(y[known], slots[known])
-        return cache[end]
-
-    own = np.nonzero(~halo)[0]
+    slots = (pdf["window_start_ms"].to_numpy(dtype=np.int64) // STEP_MS) % PERIOD
+    before = pdf["n_before"].to_numpy(dtype=np.int64)
+    own = np.flatnonzero(~pdf["_halo"].to_numpy(dtype=bool))
     fitted = np.full((len(own), 5), np.nan)
-    for k, i in enumerate(own):
-        if nb[i] >= MIN_TRAINING:
-            m = fit_until(i)
-            if m is not None:
-                fitted[k, 0:2] = predict(m, int(slots[i]))[:2]
-        if nb[i] >= FORECAST_MIN_TRAINING:
-            m = fit_until(i + 1)
-            if m is not None:
-                fitted[k, 2:5] = predict(m, int((slots[i] + 1) % PERIOD))
+    judged, foreseen = before[own] >= MIN_TRAINING, before[own] >= FORECAST_MIN_TRAINING
+    # The forecast made at one window and the verdict on the next share a fit.
+    ends = np.unique(np.concatenate([own[judged], own[foreseen] + 1]))
+    fits = fit_ends(y, slots, ends, history)
+    at = np.searchsorted(ends, own[judged])
+    fitted[judged, 0:2] = np.column_stack([fits[at, slots[own[judged]]], fits[at, PERIOD]])
+    at = np.searchsorted(ends, own[foreseen] + 1)
+    fitted[foreseen, 2:5] = np.column_stack([fits[at, (slots[own[foreseen]] + 1) % PERIOD], fits[at, PERIOD:]])
     out = pdf.iloc[own][["deployment_id", "gpu_uuid", "window_start_ms", *passthrough]].reset_index(drop=True)
     for j, name in enumerate(_FITTED):
         out[name] = fitted[:, j]
-    out["f_n"] = out["f_n"].astype("Int64")
     return out
 
 
@@ -149,7 +114,9 @@ def fit_arima(windows: DataFrame, history: int = HISTORY, chunk_rows: int = CHUN
               .withColumn("_halo", F.col("_shift") == 1).drop("_shift"))
     schema = T.StructType([numbered.schema[c] for c in [*key, "window_start_ms", *passthrough]]
                           + [f for f in _OUT.fields if f.name in _FITTED])
-    return spread.groupBy(*key, "_chunk").applyInPandas(lambda pdf: _fit_chunk(pdf, passthrough, history), schema)
+    # A fixed number of partitions: the rows are few, but each costs a fit.
+    parts = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread.repartition(parts, *key, "_chunk").groupBy(*key, "_chunk").applyInPandas(lambda pdf: _fit_chunk(pdf, passthrough, history), schema)
 
 
 def arima_anomalies(windows: DataFrame, z: float = Z_95) -> DataFrame:
@@ -164,7 +131,7 @@ def arima_anomalies(windows: DataFrame, z: float = Z_95) -> DataFrame:
     return f.withColumn("anomaly", anomaly).select(*ANOMALY_COLUMNS)
 
 
-def arima_forecast(windows: DataFrame, z: float = Z_95, n_params: int = AR_ORDER) -> DataFrame:
+def arima_forecast(windows: DataFrame, z: float = Z_95) -> DataFrame:
     f = fit_arima(windows)
     rmse = F.col("f_rmse")
     actual = F.when(F.col("_next_ws") == F.col("window_start_ms") + STEP_MS, F.col("_next_y"))
@@ -174,7 +141,7 @@ def arima_forecast(windows: DataFrame, z: float = Z_95, n_params: int = AR_ORDER
         (F.col("f_forecast") + z * rmse).alias("upper_bound"),
         actual.alias("actual_value"),
         rmse.alias("rmse"),
-        F.when(rmse > 0, F.col("f_n") * F.log(rmse * rmse) + 2.0 * n_params).alias("aic"))
+        F.col("f_aic").alias("aic"))
     empty = F.array().cast(T.ArrayType(FORECAST_ELEMENT))
     fc = F.when(F.col("f_forecast").isNotNull(), F.array(element)).otherwise(empty)
     return f.withColumn("fc", fc).select(*FORECAST_COLUMNS)
