@@ -5,17 +5,26 @@ replies) in Arrow batches with ``mapInPandas``, which is the lateral join of eve
 the model's reply. Only the generic event summary leaves the cluster. Because a retried task
 calls the model again, callers should persist the result (the job does) rather than recompute
 it.
+
+`ReplyStore` goes further: it keeps every reply in a lasting table and asks the model only for
+summaries that are not there yet.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetmeter.session import path_exists
+from fleetmeter.sources.versions import publish
+
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("deployment_id", T.StringType()),
     T.StructField("gpu_uuid", T.StringType()),
@@ -63,3 +72,37 @@ def enrich_with_model(events: DataFrame, predict: Callable[[list[str]], list[str
 
     return events.select("deployment_id", "gpu_uuid", "window_start", "event_type", "summary").mapInPandas(
         apply, OUTPUT_SCHEMA)
+
+
+class ReplyStore:
+    """A lasting table of model replies: summary, asked_on, recommendation.
+
+    Summaries go to the model in batches of about `batch_size`, each of which is committed as a whole. A
+    run that fails loses its unfinished batch; the next one asks only for what is still missing."""
+
+    SCHEMA = T.StructType([T.StructField("summary", T.StringType()), T.StructField("asked_on", T.DateType()),
+                           T.StructField("recommendation", T.StringType())])
+
+    def __init__(self, spark: SparkSession, path: str, batch_size: int = 10_000):
+        self.spark, self.path, self.batch_size = spark, path, batch_size
+
+    def replies(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
+
+    def ask(self, events: DataFrame, predict: Callable[[list[str]], list[str]], asked_on: dt.date) -> None:
+        """Makes sure that every `summary` of `events` has a reply."""
+        def reply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                prompts = pdf["summary"].tolist()
+                yield pd.DataFrame({"summary": prompts, "recommendation": predict(prompts) if prompts else []})
+
+        missing = events.select("summary").distinct().join(self.replies().select("summary"), "summary", "left_anti").persist()
+        try:
+            batches = -(-missing.count() // self.batch_size)
+            for batch in range(batches):
+                answered = missing.where(F.pmod(F.xxhash64("summary"), F.lit(batches)) == batch).mapInPandas(reply, "summary string, recommendation string")
+                publish(answered.select("summary", F.lit(asked_on).alias("asked_on"), "recommendation"), f"{self.path}/batch-{uuid.uuid4().hex}")
+        finally:
+            missing.unpersist()
