@@ -6,129 +6,213 @@ places in every copy of a passage, and overlap by one word less than the longest
 belongs to the chunk in which it starts before that overlap, so it is counted once, inside distinct
 chunks only, times their occurrences.
 
-Phrases are counted by length, the shortest first. One can only be frequent if both shorter phrases in
-it are; a bitmap of frequent phrases leaves out most others before they are shuffled. It may let
-through some that are rare, which their exact counts then drop."""
+Phrases of one and two words are counted first, as 64-bit hashes. A longer phrase can only be frequent
+if all pairs of words in it are; a bitmap of the frequent ones leaves out most others before they are
+shuffled. The bitmap may let through some that are rare. A last pass counts the words themselves of
+what is left, and drops those."""
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 from collections.abc import Callable, Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.tables import slices, stored
 
-_ENDS = re.compile(rb"[.,;:!?\n-\r]")
+#: Lower-case letters, a line end for whatever ends a phrase, a space for a tab; all else stays.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 #: One in so many positions starts a chunk.
 SPACING = 16
 #: Bits of the bitmap for each frequent phrase, and bits it has at most (128 MB).
 BITS_PER_PHRASE, MOST_BITS = 16, 2**30
-#: Distinct phrases that a task adds up before it hands them on.
-HELD = 100_000
+#: Phrases that a task gathers before it adds up equal ones.
+GATHERED = 2_000_000
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunks(words: list[bytes], overlap: int, spacing: int = SPACING) -> Iterator[tuple[bytes, int]]:
-    """The chunks of a piece of text, words joined by spaces, and how many of their words come before the overlap."""
-    start = 0
-    for at in range(1, len(words) - overlap + 1):
-        if crc32(b" ".join(words[at : at + overlap])) % spacing == 0:
-            yield b" ".join(words[start : at + overlap]), at - start
-            start = at
-    yield b" ".join(words[start:]), len(words) - start
+def _word_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Hash and number of every word, and the distinct words by number."""
+    coded = words.dictionary_encode()
+    distinct, numbers = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[numbers], numbers, distinct
 
 
-def _summed(names: list[str], types: list[pa.DataType]) -> Callable[[Counter], pa.RecordBatch]:
-    def batch(totals: Counter) -> pa.RecordBatch:
-        columns = [*zip(*totals)] or [()] * (len(names) - 1)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*columns, list(totals.values())], types)], names=names)
-    return batch
+def _phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the phrases of `length` words that start at each word; the last ones are cut short."""
+    phrases = hashes.copy()
+    for shift in range(1, length):
+        phrases[:-shift] = phrases[:-shift] * _MULTIPLIER + hashes[shift:]
+    return phrases
 
 
-def _parse(longest: int) -> Callable:
-    as_batch = _summed(["lang", "chunk", "starts", "copies"], [pa.string(), pa.binary(), pa.int32(), pa.int64()])
+def chunks(words: list[bytes], pieces: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and number of words before the overlap of every chunk. `words` holds the pieces of
+    text in a row, `pieces` their numbers of words."""
+    ends = np.repeat(np.cumsum(pieces), pieces)
+    at = np.arange(len(words))
+    begins = (_phrase_hashes(_word_hashes(pa.array(words, pa.binary()))[0], overlap) % np.uint64(SPACING) == 0) & (at + overlap <= ends)
+    begins[np.cumsum(pieces) - pieces] = True
+    first = np.flatnonzero(begins)
+    following = np.append(first[1:], len(words))
+    end = np.minimum(following + overlap, ends[first])
+    return first, end, np.minimum(following, ends[first]) - first
+
 
+def _parse(longest: int) -> Callable:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            totals = Counter()
+            words, pieces, languages = [], [], []
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for piece in _ENDS.split((text or b"").lower()):
-                    words = [w for w in piece.replace(b"\t", b" ").split(b" ") if w]
-                    if words:
-                        totals.update((lang, chunk, starts) for chunk, starts in chunks(words, longest - 1))
-            yield as_batch(totals)
+                for piece in (text or b"").translate(_PLAIN).split(b"\n"):
+                    found = piece.split()
+                    if found:
+                        words += found
+                        pieces.append(len(found))
+                        languages.append(lang)
+            if not words:
+                continue
+            pieces = np.array(pieces)
+            first, end, starts = chunks(words, pieces, longest - 1)
+            piece = np.searchsorted(np.cumsum(pieces), first, side="right")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(languages, pa.string()).take(pa.array(piece)),
+                 pa.array([b" ".join(words[s:e]) for s, e in zip(first.tolist(), end.tolist())], pa.binary()), pa.array(starts, pa.int32())],
+                names=["lang", "chunk", "starts"])
     return parse
 
 
-def _count(length: int, frequent: Callable[[str, list[bytes]], list[int]] | None) -> Callable:
-    """Counts phrases of `length` words; those a word shorter must pass `frequent`."""
-    as_batch = _summed(["lang", "phrase", "f"], [pa.string(), pa.binary(), pa.int64()])
+def _joined(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes, in which more phrases repeat."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+class _Phrases:
+    """The words of a batch of dictionary rows, and the hashes of the phrases that belong to them."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        split = pc.split_pattern(batch.column("chunk"), b" ")
+        lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
+        self.hashes, self.numbers, self.words = _word_hashes(split.flatten())
+        self.languages = batch.column("lang")
+        self.rows = np.repeat(np.arange(len(lengths)), lengths)
+        place = np.arange(len(self.rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.left = np.repeat(lengths, lengths) - place
+        self.owned = place < batch.column("starts").to_numpy()[self.rows]
+        self.copies = batch.column("copies").to_numpy()[self.rows]
+        self.salt = _word_hashes(self.languages)[0][self.rows]
+
+    def of(self, length: int) -> np.ndarray:
+        """Hash of the phrase at each word, apart for every language and length."""
+        return (_phrase_hashes(self.hashes, length) ^ self.salt) * _MULTIPLIER + np.uint64(length)
+
+    def places(self, length: int) -> np.ndarray:
+        return self.owned & (self.left >= length)
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and the sum of its values."""
+    if not len(keys):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    return order[first], np.add.reduceat(values[order], first)
+
+
+def _count_hashes(lengths: range, known: int, frequent: Callable[[np.ndarray], np.ndarray] | None) -> Callable:
+    """Counts phrases of these `lengths` by hash; all phrases of `known` words in them must pass `frequent`."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, waiting = [], 0
+
+        def added_up() -> pa.RecordBatch:
+            keys, copies = (np.concatenate(c) for c in zip(*gathered, (np.empty(0, np.uint64), np.empty(0, np.int64))))
+            place, f = _sums(keys, copies)
+            return pa.RecordBatch.from_arrays([pa.array(keys[place].view(np.int64)), pa.array(f, pa.int64())], names=["hash", "f"])
+
+        for batch in _joined(batches):
+            phrases = _Phrases(batch)
+            passes = frequent(phrases.of(known)) if frequent else None
+            for length in lengths:
+                at = np.flatnonzero(phrases.places(length))
+                if frequent:
+                    for shift in range(length - known + 1):
+                        at = at[passes[at + shift]]
+                gathered.append((phrases.of(length)[at], phrases.copies[at]))
+                waiting += len(at)
+            if waiting > GATHERED:
+                yield added_up()
+                gathered, waiting = [], 0
+        yield added_up()
+    return count
+
 
+def _count_words(longest: int, frequent: Callable[[np.ndarray], np.ndarray]) -> Callable:
+    """Counts the phrases whose hashes pass `frequent`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = Counter()
-        for batch in slices(batches):
-            for lang, chunk, starts, copies in zip(*(batch.column(c).to_pylist() for c in ("lang", "chunk", "starts", "copies"))):
-                words = chunk.split(b" ")
-                last = min(starts, len(words) - length + 1)
-                if frequent is None:
-                    passed = range(last)
-                else:
-                    shorter = [b" ".join(words[at : at + length - 1]) for at in range(last + 1)] if last > 0 else []
-                    passes = frequent(lang, shorter)
-                    passed = [at for at in range(last) if passes[at] and passes[at + 1]]
-                for at in passed:
-                    totals[lang, b" ".join(words[at : at + length])] += copies
-            if len(totals) > HELD:
-                yield as_batch(totals)
-                totals = Counter()
-        yield as_batch(totals)
+        for batch in _joined(batches):
+            phrases = _Phrases(batch)
+            for length in range(1, longest + 1):
+                keys = phrases.of(length)
+                at = np.flatnonzero(phrases.places(length) & frequent(keys))
+                place, f = _sums(keys[at], phrases.copies[at])
+                at = at[place]
+                words = [list(map(phrases.words.__getitem__, phrases.numbers[at + k].tolist())) for k in range(length)]
+                yield pa.RecordBatch.from_arrays(
+                    [phrases.languages.take(pa.array(phrases.rows[at])), pa.array(map(b" ".join, zip(*words)), pa.binary()),
+                     pa.array(np.full(len(at), length), pa.int32()), pa.array(f, pa.int64())], names=["lang", "phrase", "words", "f"])
     return count
 
 
-def _membership(phrases: DataFrame) -> Callable[[str, list[bytes]], list[int]]:
-    """A test whether phrases are among `phrases (lang, phrase)`, never wrong about those that are.
+def _membership(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test whether hashes are among `hashes (hash)`, never wrong about those that are.
 
     Only the bitmap, `MOST_BITS` at most, passes through Spark's driver."""
-    wanted = max(1, BITS_PER_PHRASE * phrases.count())
+    wanted = max(1, BITS_PER_PHRASE * hashes.count())
     size = min(MOST_BITS, max(2**15, 2 ** math.ceil(math.log2(wanted))))
-    slot = F.crc32(F.concat_ws("\n", "lang", "phrase").cast("binary")) % size + 1
+    slot = F.pmod("hash", F.lit(size)) + 1
     bits = np.zeros(size // 8, np.uint8)
-    for row in (phrases.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+    for row in (hashes.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator()):
         start = (row["part"] - 1) * 4096
         bits[start : start + 4096] = np.frombuffer(row["bits"], np.uint8)
-    shared = phrases.sparkSession.sparkContext.broadcast(bits.tobytes())
+    shared = hashes.sparkSession.sparkContext.broadcast(bits)
 
-    def frequent(lang: str, candidates: list[bytes]) -> list[int]:
-        bitmap, prefix = shared.value, crc32(lang.encode() + b"\n")
-        slots = [crc32(c, prefix) % size for c in candidates]
-        return [bitmap[s >> 3] >> (s & 7) & 1 for s in slots]
+    def frequent(keys: np.ndarray) -> np.ndarray:
+        slots = (keys & np.uint64(size - 1)).astype(np.int64)
+        return (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
     return frequent
 
 
 def phrase_counts(docs: DataFrame, longest: int = 4, min_count: int = 30) -> tuple[DataFrame, DataFrame]:
-    """Exact occurrences of all phrases of up to `longest` words that occur `min_count` times or more in
-    a language: (lang, phrase, words, f), and each language's number of words: (lang, n)."""
+    """Occurrences of all phrases of up to `longest` words (2 at least) that occur `min_count` times or
+    more in a language: (lang, phrase, words, f), and each language's number of words: (lang, n).
+
+    Equal phrases are added up by 64-bit hash within a batch of chunks, by their words between batches."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    parsed = texts.mapInArrow(_parse(longest), "lang string, chunk binary, starts int, copies long")
-    dictionary = stored(parsed.groupBy("lang", "chunk", "starts").agg(F.sum("copies").alias("copies")), "chunks")
-    levels, frequent = [], None
-    for length in range(1, longest + 1):
-        counted = dictionary.mapInArrow(_count(length, frequent), "lang string, phrase binary, f long")
-        level = stored(counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-                       .select("lang", F.col("phrase").cast("string").alias("phrase"), F.lit(length).alias("words"), "f"), f"phrases_{length}")
-        levels.append(level)
-        if length < longest:
-            frequent = _membership(level)
-    counts = levels[0]
-    for level in levels[1:]:
-        counts = counts.unionByName(level)
+    parsed = texts.mapInArrow(_parse(longest), "lang string, chunk binary, starts int")
+    dictionary = stored(parsed.groupBy("lang", "chunk", "starts").agg(F.count(F.lit(1)).alias("copies")), "chunks")
+    often, frequent, known = None, None, 1
+    while known < longest:
+        lengths = range(1 if frequent is None else known + 1, min(2 * known, longest) + 1)
+        counted = dictionary.mapInArrow(_count_hashes(lengths, known, frequent), "hash long, f long")
+        level = stored(counted.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count).select("hash"), "frequent_hashes")
+        often = level if often is None else often.unionByName(level)
+        frequent, known = _membership(often), 2 * known
+    counted = dictionary.mapInArrow(_count_words(longest, frequent), "lang string, phrase binary, words int, f long")
+    counts = stored(counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+                    .withColumn("phrase", F.col("phrase").cast("string")), "phrases")
     return counts, dictionary.groupBy("lang").agg(F.sum(F.col("starts") * F.col("copies")).alias("n"))
 
 
