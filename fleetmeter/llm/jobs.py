@@ -61,7 +61,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(F.filter("base.kind", F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     base = _listed(F.col("base"))
     return found.select("doc_id", *counts, F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
-                        F.array_join(F.concat(base, _listed(F.col("added"))), ",").alias("spans"))
+                        F.array_join(F.concat(base, _listed(F.col("added"))), ",").alias("spans"),
+                        (F.size("base") + F.size("added")).cast("long").alias("n_spans"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

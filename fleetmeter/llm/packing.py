@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
+from operator import neg
 
 import numpy as np
 import pandas as pd
@@ -20,35 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.tables import slices, stored
+from fleetmeter.llm.vocabularies import byte_level_encoder
 
 GROUP = 4000
+#: Choices of a length after which the search for a smaller packing of a group ends.
 SEARCH_STEPS = 20_000
 
 
-@lru_cache(maxsize=2)
-def _encoder(folder: str):
-    """Text to token ids of the byte-level BPE vocabulary in `folder`, its special token included."""
-    import base64
-
-    import tiktoken
-    from tokenizers import Tokenizer
-
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    # The split pattern published with the vocabulary.
-    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    end = {"<|endoftext|>": 50256}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=pattern, mergeable_ranks=ranks, special_tokens=end)
-    slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-
-    def encode(text: str) -> list[int]:
-        try:
-            return fast.encode(text, allowed_special="all")
-        except (ValueError, BaseExceptionGroup):  # very long runs of white space exceed its matcher's limit
-            return slow.encode(text, add_special_tokens=False).ids
-    return encode
-
-
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: whole sequences, after a shorter first piece if need be."""
     first = length % capacity or capacity
@@ -77,19 +56,49 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return packed
 
 
-def _fillings(counts: np.ndarray, room: int, most: int) -> Iterator[tuple[int, ...]]:
-    """Sets of remaining lengths up to `most` that fill `room` so that nothing more fits, the largest first."""
-    sizes = np.flatnonzero(counts[1 : min(room, most) + 1])[::-1] + 1
-    if not len(sizes) and not counts[1 : room + 1].any():
-        yield ()
-    for size in sizes.tolist():
-        for times in range(min(int(counts[size]), room // size), 0, -1):
-            counts[size] -= times
-            for more in _fillings(counts, room - times * size, size - 1):
-                counts[size] += times
-                yield (*[size] * times, *more)
-                counts[size] -= times
-            counts[size] += times
+def least_sequences(lengths: list[int], capacity: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    For any size k up to half a sequence: pieces that leave less than k room are alone; other pieces
+    over half a sequence need one each, and what remains of those takes up pieces of k and more."""
+    counts = np.bincount(lengths, minlength=capacity + 1)
+    total = np.cumsum(counts * np.arange(capacity + 1))
+    number, half = np.cumsum(counts), capacity // 2
+    k = np.arange(half + 1)
+    large = number[capacity - k] - number[half]
+    room = large * capacity - (total[capacity - k] - total[half])
+    small = total[half] - total[np.maximum(k - 1, 0)]
+    return int((number[capacity] - number[half] + np.maximum(0, -((room - small) // capacity))).max())
+
+
+class _Fillings:
+    """The undominated ways to fill a sequence from the pieces that remain: sets to which no other fits."""
+
+    def __init__(self, counts: np.ndarray, budget: list[int]):
+        sizes = np.flatnonzero(counts)[::-1]
+        self.sizes, self.copies, self.budget = sizes.tolist(), counts[sizes].tolist(), budget
+        self.rest = [*np.cumsum((sizes * counts[sizes])[::-1])[::-1].tolist(), 0]  # total length from each size on
+
+    def of(self, room: int, at: int, left_out: int) -> Iterator[tuple[int, ...]]:
+        """Fillings of `room` by sizes from number `at` on, the largest first. `left_out` is the smallest
+        size of which a piece stays out; one that would still fit makes a filling dominated."""
+        at = max(at, bisect_left(self.sizes, -room, key=neg))
+        if at == len(self.sizes) and room < left_out:
+            yield ()
+        for place in range(at, len(self.sizes)):
+            self.budget[0] -= 1
+            if self.budget[0] < 0:
+                return
+            size, copies = self.sizes[place], self.copies[place]
+            for times in range(min(copies, room // size), 0, -1):
+                room_left, out = room - times * size, size if times < copies else left_out
+                if room_left - self.rest[place + 1] >= out:
+                    break  # whatever follows, a piece that stays out would fit
+                for more in self.of(room_left, place + 1, out):
+                    yield (*[size] * times, *more)
+            left_out = size
+            if room - self.rest[place + 1] >= left_out:
+                return
 
 
 def _dominated(counts: np.ndarray, filling: tuple[int, ...], waste: int) -> bool:
@@ -98,31 +107,29 @@ def _dominated(counts: np.ndarray, filling: tuple[int, ...], waste: int) -> bool
 
 
 def complete(lengths: list[int], capacity: int, steps: int = SEARCH_STEPS) -> list[list[int]]:
-    """Pieces by sequence: the best-fit packing, or a smaller one if the search finds it within
-    `steps` fillings."""
-    packed = best_fit(lengths, capacity)
-    total = sum(lengths)
-    if len(packed) <= -(-total // capacity):
-        return packed
-    spare = (len(packed) - 1) * capacity - total
-    counts = np.bincount(lengths, minlength=capacity + 1)
+    """Pieces by sequence: the best-fit packing, or the smallest one that the search finds.
+
+    Every improvement is the packing to beat from then on. The search ends when no smaller packing can
+    exist, or after `steps` choices of a length."""
+    best = best_fit(lengths, capacity)
+    bound, total = least_sequences(lengths, capacity) if lengths else 0, sum(lengths)
+    if len(best) <= bound:
+        return best
+    counts, budget = np.bincount(lengths, minlength=capacity + 1), [steps]
     chosen: list[tuple[int, ...]] = []
-    open_: list[tuple[Iterator, int, int]] = []
+    open_: list[tuple[Iterator, int, int]] = []  # fillings around the largest piece, that piece, waste before it
 
-    def enter() -> None:
+    def enter(wasted: int) -> None:
         largest = int(np.flatnonzero(counts)[-1])
         counts[largest] -= 1
-        open_.append((_fillings(counts, capacity - largest, capacity), largest, spare))
+        open_.append((_Fillings(counts, budget).of(capacity - largest, 0, capacity + 1), largest, wasted))
 
-    enter()
-    while open_ and steps:
-        steps -= 1
-        choices, largest, before = open_[-1]
+    enter(0)
+    while open_ and budget[0] > 0 and len(best) > bound:
+        choices, largest, wasted = open_[-1]
         if len(chosen) == len(open_):
-            for size in chosen.pop():
+            for size in chosen.pop()[1:]:
                 counts[size] += 1
-            counts[largest] -= 1
-        spare = before
         filling = next(choices, None)
         if filling is None:
             counts[largest] += 1
@@ -132,19 +139,21 @@ def complete(lengths: list[int], capacity: int, steps: int = SEARCH_STEPS) -> li
         for size in filling:
             counts[size] -= 1
         chosen.append((largest, *filling))
-        if waste > spare or _dominated(counts, filling, waste):
+        wasted += waste
+        if wasted > (len(best) - 1) * capacity - total or _dominated(counts, filling, waste):
             continue
-        spare -= waste
-        if not counts.any():
-            by_size: dict[int, list[int]] = {}
-            for piece, size in enumerate(lengths):
-                by_size.setdefault(size, []).append(piece)
-            return [[by_size[size].pop() for size in sequence] for sequence in chosen]
-        enter()
-    return packed
+        if counts.any():
+            enter(wasted)
+            continue
+        by_size: dict[int, list[int]] = {}
+        for piece, size in enumerate(lengths):
+            by_size.setdefault(size, []).append(piece)
+        best = [[by_size[size].pop() for size in sequence] for sequence in chosen]
+    return best
 
 
-def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, capacity: int = 1024, end_id: int = 2,
+                   search_steps: int = SEARCH_STEPS) -> DataFrame:
     """One row per piece of each row of `docs (doc_id, text string, ...)`: doc_id, piece, start,
     length, ids_crc32, sequence_id, offset.
 
@@ -152,11 +161,12 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, capacit
     `capacity` are cut into pieces of that length, the first of which may be shorter. Sequences are
     filled without gaps from offset 0. `ids_crc32` is the CRC-32 of the piece's ids as little-endian
     32-bit integers. Rows that repeat a doc_id are packed as documents of their own; other columns are
-    ignored. `tokenizer_folder` must exist on every executor (default: TOKENIZER_DIR)."""
+    ignored. `search_steps` bound the search for fewer sequences in each group of some thousand pieces.
+    `tokenizer_folder` must exist on every executor (default: TOKENIZER_DIR)."""
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(folder)
+        encode = byte_level_encoder(folder)
         for batch in slices(batches):
             rows = []
             for number, text in enumerate(batch.column("text").to_pylist()):
@@ -177,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None, capacit
         rows = rows.sort_values(["length", "doc_id", "piece", "ids_crc32"], kind="stable").reset_index(drop=True)
         lengths = rows["length"].tolist()
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for number, members in enumerate(complete(lengths, capacity)):
+        for number, members in enumerate(complete(lengths, capacity, search_steps)):
             at = 0
             for piece in members:
                 sequence[piece], offset[piece] = key[0] << 32 | number, at

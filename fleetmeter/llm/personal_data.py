@@ -10,7 +10,9 @@ on which the labelers disagree or abstain."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}+")
+_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}+")
 _NATIONAL = re.compile(r"(?<![0-9+(])\(?[0-9]{2,4}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 #: Names that announce a credential or a phone number.
 _SECRET_NAMES = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth", re.I)
@@ -59,7 +61,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         free = domain.end() if domain else at + 1
         at = text.find("@", free)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -75,10 +77,14 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     """(kind, start, end, votes) of the wide patterns outside the spans already `taken`. Votes are 1
     for, -1 against, 0 for no opinion."""
     found = []
+    taken = sorted((s, e) for _, s, e in taken)
+    # Spans of different kinds may overlap, so the furthest end up to each span counts.
+    starts, ends = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     for kind, pattern, names in (("secret", _SECRET, _SECRET_NAMES), ("national_phone", _NATIONAL, _PHONE_NAMES)):
         for m in pattern.finditer(text):
             start, end = m.span()
-            if any(s < end and start < e for _, s, e in taken):
+            before_end = bisect_left(starts, end)
+            if before_end and ends[before_end - 1] > start:
                 continue
             before, span = text[max(0, start - CONTEXT) : start], m[0]
             digits = sum(c.isdigit() for c in span)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -138,6 +139,17 @@ def test_base_spans_match_the_plain_patterns():
         assert personal_data.base_spans(text) == want, text
 
 
+def test_long_runs_and_logs_take_little_time():
+    assert personal_data.base_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert personal_data.base_spans("1" + "0" * 5000 + ".1.1.1 0.0.0.0") == [("ip", 5008, 5015)]
+    log = "".join(f"10.0.{k % 256}.7 user{k}@mail.example token={k:040x} 555-{k % 900 + 100}-1234\n" for k in range(25_000))
+    start = time.process_time()
+    spans = personal_data.base_spans(log)
+    added = personal_data.candidates(log, spans)
+    assert len(log) > 1_900_000 and time.process_time() - start < 20
+    assert len(spans) >= 50_000 and len(added) >= 40_000
+
+
 def test_secrets_are_found_without_labels(documents):
     secret = lambda: "".join(RNG.choices("0123456789abcdef", k=40))
     rows = [(k, f'{prose(9)} token = "{secret()}" {prose(5)}') for k in range(40)]
@@ -186,6 +198,26 @@ def test_packing_loses_nothing_and_comes_near_the_bound():
     assert len(packing.complete([5, 4, 4, 3, 2, 2], 10)) == 2  # best fit alone takes 3
 
 
+def test_packing_ends_soon_and_keeps_the_best():
+    for lengths in ([600] * 20 + list(range(1, 29)), [650] * 3900 + list(range(1, 27)), [650] * 3900 + list(range(300, 326)), [342, 341, 341] * 900 + [700, 200, 150] * 30):
+        start = time.process_time()
+        packed = packing.complete(lengths, 1024)
+        assert time.process_time() - start < 3
+        assert sorted(k for s in packed for k in s) == list(range(len(lengths))) and len(packed) <= len(packing.best_fit(lengths, 1024))
+
+    def fewest(lengths, rooms=()):  # all packings, tried one by one
+        if not lengths:
+            return len(rooms)
+        first, *rest = lengths
+        options = {r for r in rooms if r >= first}
+        tries = [fewest(rest, (*rooms[: rooms.index(r)], *rooms[rooms.index(r) + 1 :], r - first)) for r in options]
+        return min([*tries, fewest(rest, (*rooms, 20 - first))])
+
+    for _ in range(150):
+        lengths = RNG.choices(range(2, 15), k=RNG.randint(1, 8))
+        assert packing.least_sequences(lengths, 20) <= fewest(lengths) == len(packing.complete(lengths, 20)), lengths
+
+
 def test_pieces_are_the_documents(documents):
     rows = [(1, None), (2, "x"), (2, "x"), (3, prose(2000)), (4, " " * 5000 + "<|endoftext|> ok")]
     found = packing.pack_documents(documents(rows)).toPandas()
