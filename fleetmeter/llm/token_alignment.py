@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -73,17 +74,25 @@ def overlaps(a: Cuts, b: Cuts) -> tuple[np.ndarray, np.ndarray]:
     return both["row"].to_numpy(), both["a"].to_numpy() * IDS + both["b"].to_numpy()
 
 
+@lru_cache(maxsize=1)
+def _written() -> list[str]:
+    """Every id followed by a comma, then by a bar, then by a semicolon."""
+    return [f"{k}{mark}" for mark in ",|;" for k in range(IDS)]
+
+
 def groups(a: Cuts, b: Cuts) -> tuple[np.ndarray, list[str]]:
     """Number and text of every row's groups: `a1,a2|b1;a3|b2,b3`."""
     _, last_a, last_b = np.intersect1d(a.ends, b.ends, assume_unique=True, return_indices=True)
-    counts = np.bincount(a.rows[last_a], minlength=len(a.counts))
-    names_a, names_b = list(map(str, a.ids.tolist())), list(map(str, b.ids.tolist()))
-    listed, at_a, at_b = [], 0, 0
-    for end_a, end_b in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-        listed.append(",".join(names_a[at_a:end_a]) + "|" + ",".join(names_b[at_b:end_b]))
-        at_a, at_b = end_a, end_b
-    bounds = [0, *np.cumsum(counts).tolist()]
-    return counts, [";".join(listed[s:e]) for s, e in zip(bounds, bounds[1:])]
+    written, codes = _written(), np.empty(len(a.ids) + len(b.ids), np.int64)
+    # A group's A tokens come after all earlier groups, its B tokens after those.
+    for side, last, before, mark in ((a, last_a, np.append(0, last_b + 1), 1), (b, last_b, np.append(last_a + 1, 0), 2)):
+        at = np.arange(len(side.ids))
+        ends_group = np.zeros(len(side.ids), np.int64)
+        ends_group[last] = 1
+        codes[at + before[np.cumsum(ends_group) - ends_group]] = side.ids + IDS * mark * ends_group
+    bounds = [0, *np.cumsum(a.counts + b.counts).tolist()]
+    listed = ["".join(map(written.__getitem__, codes[s:e].tolist()))[:-1] for s, e in zip(bounds, bounds[1:])]
+    return np.bincount(a.rows[last_a], minlength=len(a.counts)), listed
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_folder: str | None = None, broadcast_pairs: int = 4_000_000) -> DataFrame:

@@ -24,17 +24,22 @@ def byte_level_encoder(folder: str, special: bool = True) -> Callable[[str], lis
     """Text to ids of the byte-level BPE vocabulary. With `special`, its special token counts where a
     text spells it out; without, such text is ordinary."""
     import tiktoken
-    from tokenizers import Tokenizer
 
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=byte_level_tokens(folder), special_tokens=_END)
-    slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    slow.encode_special_tokens = not special
+
+    @lru_cache(maxsize=1)
+    def slow():
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
 
     def encode(text: str) -> list[int]:
         try:
             return fast.encode(text, allowed_special="all") if special else fast.encode_ordinary(text)
         except (ValueError, BaseExceptionGroup):  # very long runs of white space exceed its matcher's limit
-            return slow.encode(text, add_special_tokens=False).ids
+            return slow().encode(text, add_special_tokens=False).ids
     return encode
 
 
