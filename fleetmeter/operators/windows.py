@@ -25,11 +25,6 @@ def dedup_records(df: DataFrame, columns: Sequence[str] = S.TELEMETRY_COLUMNS) -
     return df.select(*columns).dropDuplicates()
 
 
-def with_event_time(df: DataFrame, ts: str = "ts", out: str = "event_time") -> DataFrame:
-    """Epoch milliseconds to a timestamp instant."""
-    return df.withColumn(out, epoch_ms_to_timestamp(ts))
-
-
 def window_gauges_and_counters(size_s: int = S.WINDOW_SECONDS) -> list[Column]:
     """Aggregates of one window: mean utilization and max-minus-min counter deltas.
 
@@ -109,41 +104,32 @@ def window_useful_work(windows: DataFrame, size_s: int = S.WINDOW_SECONDS) -> Da
 # Sequential (row-to-previous-row) logic over a series, distributed by time chunks.
 # ---------------------------------------------------------------------------------------------
 
-def long_counters(df: DataFrame, key: Sequence[str], counters: Sequence[str] = COUNTERS,
-                  extra: Sequence[str] = ()) -> DataFrame:
-    """Unpivot the cumulative counters to (key..., ts, counter, value)."""
-    return df.unpivot([*key, "ts", *extra], list(counters), "counter", "value")
-
-
-def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
-                  chunk_ms: int = 3_600_000) -> DataFrame:
-    """Adds ``previous_value``: `value` of the preceding row of the same `key` in `order`.
+def with_previous(df: DataFrame, key: Sequence[str], counters: Sequence[str] = COUNTERS, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Adds ``previous_<counter>`` for each of `counters`: its value in the preceding row of the same
+    `key`, rows of equal ``ts`` being in order of the counter.
 
     A plain ``lag`` over ``partitionBy(key)`` runs each key in one task, which breaks when one
-    series holds a large share of the data. Here the window runs per (key, hour chunk); the
-    first row of a chunk takes the last value of the key's previous non-empty chunk from a small
-    per-chunk table (one row per key and hour), so no task holds more than one hour of a key.
+    series holds a large share of the data. Here the windows run per (key, hour chunk), after one
+    shuffle for all counters; the first row of a chunk takes the last value of the key's previous
+    non-empty chunk from a small per-chunk table (one row per key and hour), so no task holds more
+    than one hour of a key.
     """
     chunked = df.withColumn("_chunk", F.floor(F.col("ts") / chunk_ms))
-    w = Window.partitionBy(*key, "_chunk").orderBy(*order)
-    local = chunked.withColumn("_prev_local", F.lag(value).over(w))
-    order_struct = F.struct(*[F.col(c) for c in order])
-    last_of_chunk = chunked.groupBy(*key, "_chunk").agg(
-        F.max_by(F.col(value), order_struct).alias("_last"))
+    local = chunked.select("*", *[F.lag(c).over(Window.partitionBy(*key, "_chunk").orderBy("ts", c)).alias(f"_local_{c}") for c in counters])
+    last_of_chunk = chunked.groupBy(*key, "_chunk").agg(*[F.max_by(c, F.struct("ts", c)).alias(f"_last_{c}") for c in counters])
     wc = Window.partitionBy(*key).orderBy("_chunk")
-    carry = last_of_chunk.select(*key, "_chunk", F.lag("_last").over(wc).alias("_carry"))
-    return (local.join(carry, [*key, "_chunk"], "left")
-            .withColumn("previous_value", F.coalesce("_prev_local", "_carry"))
-            .drop("_prev_local", "_carry", "_chunk"))
+    carry = last_of_chunk.select(*key, "_chunk", *[F.lag(f"_last_{c}").over(wc).alias(f"_carry_{c}") for c in counters])
+    return local.join(carry, [*key, "_chunk"], "left").select(
+        *df.columns, *[F.coalesce(f"_local_{c}", f"_carry_{c}").alias(f"previous_{c}") for c in counters])
 
 
 def counter_decreases(telemetry: DataFrame) -> DataFrame:
     """Every decrease of a cumulative counter within a GPU series (resets, mixed GPUs)."""
     key = list(S.SERIES_KEY)
-    long = long_counters(telemetry.select(*key, "ts", *COUNTERS), key)
-    prev = with_previous(long, [*key, "counter"], ["ts", "value"], "value")
-    return prev.where(F.col("value") < F.col("previous_value")).select(
-        *key, "ts", "counter", "previous_value", "value")
+    rows = with_previous(telemetry.select(*key, "ts", *COUNTERS), key)
+    fallen = [F.when(F.col(c) < F.col(f"previous_{c}"), F.struct(
+        F.lit(c).alias("counter"), F.col(f"previous_{c}").alias("previous_value"), F.col(c).alias("value"))) for c in COUNTERS]
+    return rows.select(*key, "ts", F.explode(F.array_compact(F.array(*fallen))).alias("_fall")).select(*key, "ts", "_fall.*")
 
 
 def reset_aware_deltas(telemetry: DataFrame, size_s: int = S.WINDOW_SECONDS) -> DataFrame:
@@ -153,19 +139,15 @@ def reset_aware_deltas(telemetry: DataFrame, size_s: int = S.WINDOW_SECONDS) ->
     restarted from 0); a window sums its rows' increments. Exact repeats add 0, so no dedup
     pass is needed."""
     key = list(S.SERIES_KEY)
-    long = long_counters(telemetry.select(*key, "ts", *COUNTERS), key)
-    prev = with_previous(long, [*key, "counter"], ["ts", "value"], "value")
-    inc = (F.when(F.col("previous_value").isNull(), F.lit(0))
-           .when(F.col("value") >= F.col("previous_value"), F.col("value") - F.col("previous_value"))
-           .otherwise(F.col("value")))
-    size_ms = size_s * 1000
-    per_window = (prev.withColumn("_inc", inc)
-                  .groupBy(*key, window_start_ms("ts", size_ms).alias("window_start_ms"))
-                  .pivot("counter", list(COUNTERS)).agg(F.sum("_inc")))
+
+    def increase(counter: str) -> Column:
+        value, previous = F.col(counter), F.col(f"previous_{counter}")
+        return F.sum(F.when(previous.isNull(), F.lit(0)).when(value >= previous, value - previous).otherwise(value))
+
+    rows = with_previous(telemetry.select(*key, "ts", *COUNTERS), key)
+    per_window = rows.groupBy(*key, window_start_ms("ts", size_s * 1000).alias("window_start_ms")).agg(
+        increase("generation_tokens_total").alias("gen_tokens_win"), increase("prompt_tokens_total").alias("prompt_tokens_win"),
+        (increase("energy_mj") / 1000.0).alias("energy_joules_win"))
     return per_window.select(
-        *key,
-        epoch_ms_to_timestamp("window_start_ms").alias("window_start"),
-        F.col("generation_tokens_total").alias("gen_tokens_win"),
-        F.col("prompt_tokens_total").alias("prompt_tokens_win"),
-        (F.col("energy_mj") / 1000.0).alias("energy_joules_win"),
-    ).withColumn("joules_per_1k_tokens", energy_kpi())
+        *key, epoch_ms_to_timestamp("window_start_ms").alias("window_start"), "gen_tokens_win", "prompt_tokens_win",
+        "energy_joules_win").withColumn("joules_per_1k_tokens", energy_kpi())

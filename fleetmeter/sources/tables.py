@@ -36,19 +36,6 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return reader.load(table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}")
 
 
-def read_telemetry(spark: SparkSession, source: str, streaming: bool = False, fmt: str = "parquet",
-                   options: dict[str, str] | None = None) -> DataFrame:
-    """Telemetry under the fixed contract, as a batch or a streaming DataFrame.
-
-    `source` is a file or folder path; `fmt` is any file format Spark reads (parquet, json, orc,
-    or avro where that module is installed)."""
-    reader = spark.readStream if streaming else spark.read
-    reader = reader.format(fmt).schema(S.TELEMETRY_SCHEMA)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load(source).select(*S.TELEMETRY_COLUMNS)
-
-
 def read_archive(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Sweep archives stored as (gzipped) JSON lines, one run per file. Lines without a run_id take
     the file name without extensions."""

@@ -43,7 +43,7 @@ def test_previous_value_crosses_chunks_and_gaps(spark):
                                           (5 * hour + 1, 4)]]
     df = spark.createDataFrame(data, "deployment_id string, gpu_uuid string, ts long, value long")
     got = sorted((r.ts, r.value, r.previous_value)
-                 for r in with_previous(df, ["deployment_id", "gpu_uuid"], ["ts", "value"], "value").collect())
+                 for r in with_previous(df, ["deployment_id", "gpu_uuid"], ["value"]).collect())
     assert got == [(10, 5, None), (hour - 1, 7, 5), (hour + 5, 3, 7), (5 * hour, 2, 3), (5 * hour, 9, 2),
                    (5 * hour + 1, 4, 9)]
 
