@@ -33,10 +33,10 @@ _INDEX = ("page_id long, file string, frame_start long, frame_bytes long, record
 
 
 def store_of(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a URI or a plain local path."""
+    """File system and path of a URI or a plain local path. Spark's names for S3, s3a and s3n, are known."""
     if re.match(r"file:/|/", uri):
         return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:

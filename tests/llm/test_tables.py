@@ -53,6 +53,13 @@ def test_archives_round_trip(spark):
     assert header["WARC-Record-ID"] == "<urn:x-page:8>" and len(payload) == 600_000
 
 
+def test_stores_by_the_names_that_spark_uses(tmp_path):
+    for scheme in ("s3", "s3a", "s3n"):
+        store, path = web_archive.store_of(f"{scheme}://made-up-bucket/folder/file?region=eu-west-1")
+        assert store.type_name == "s3" and path == "made-up-bucket/folder/file"
+    assert web_archive.store_of(f"file:{tmp_path}")[1] == web_archive.store_of(str(tmp_path))[1] == str(tmp_path)
+
+
 def test_seek_table_has_the_published_form():
     table = web_archive.seek_table([(10, 20), (5, 7)])
     assert table[:8] == bytes.fromhex("5e2a4d18") + (25).to_bytes(4, "little") and table[-4:] == bytes.fromhex("b1ea928f")
