@@ -19,9 +19,13 @@ from fleetmeter.llm.tables import read, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text is in none of the languages that `lang` names, or has no letter."""
+    """Drops documents whose text is in none of the languages that `lang` names, or has no letter. Where
+    `lang` names none there is nothing to learn from, and all documents stay."""
+    model = train(docs)
+    if not model.languages:
+        return docs
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return identify_languages(rows, train(docs)).where(~F.col("rejected")).select("row.*")
+    return identify_languages(rows, model).where(~F.col("rejected")).select("row.*")
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
