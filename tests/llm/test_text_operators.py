@@ -240,3 +240,8 @@ def test_pipeline_stages_take_odd_rows(spark, documents):
             sizes.append(docs.count())
         assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= 0
         assert sizes[:3] == ([4, 4, 2] if table.count() else [0, 0, 0])
+
+
+def test_documents_without_any_language_stay(spark, documents):
+    table = documents([(k, prose(20)) for k in range(20)])
+    assert corpus_pipeline.known_languages(spark, table, "").count() == 20
