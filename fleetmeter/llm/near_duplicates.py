@@ -8,10 +8,12 @@ agree on a band of MinHash values are candidates; the sketches drop the unlikely
 sets decide the rest.
 
 Work per group of similar documents stays near linear: equal sets are one node, and members of a
-band's bucket are first compared with one document of the bucket, which joins large groups. Members
-that are still outside their bucket's main component are compared with that component's first
-document, and what is left apart after that pair by pair, so no link between candidates is lost. With 32 bands of 4 values, a pair at similarity 0.75 is missed as a candidate
-with a chance of about 5 in a million."""
+band's bucket are first compared with the bucket's centre, the member that meets most documents. The
+first bands come first, then all bands for members still outside the centre's component. That joins
+large groups, whose original or most typical copy is the centre. What is left apart is compared only
+where two sets share one of their rarest shingles, as every pair at the similarity does, so no link
+between candidates is lost. With 32 bands of 4 values, a pair at similarity 0.75 is missed as a
+candidate with a chance of about 5 in a million."""
 
 from __future__ import annotations
 
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.components import connected_components
@@ -161,7 +163,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
                   .select("node", "text").mapInArrow(_as_sets, "node long, items array<long>"), "shingle_sets")
     found = tested = None
     for pairs in (_starts, _between, _rest):
-        links = _likely(pairs(banded, sketches, found, similarity), sketches, similarity)
+        links = _likely(pairs(banded, sets, found, similarity), sketches, similarity)
         if found is not None:
             links = links.join(tested, ["a", "b"], "left_anti")
         links = stored(links, "candidates")
@@ -195,51 +197,77 @@ def _likely(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFra
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """node, band and k, the band's number, wherever another document has the same band.
+    """node, band, k (the band's number) and weight, wherever another document has the same band.
 
-    Most bands belong to one document only, so the comparisons read this small table."""
+    `weight` counts the documents that the node meets in all its buckets. The original of many copies has the most
+    common bands, hence the greatest weight. Most bands belong to one document only, so the comparisons read this small table."""
     banded = nodes.select("node", F.posexplode("bands").alias("k", "band"))
-    shared = stored(banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("band"), "shared_bands")
-    return stored(banded.join(shared, "band", "left_semi").select("node", "k", "band"), "bucket_members")
+    shared = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared_bands")
+    weight = F.sum("size").over(Window.partitionBy("node"))
+    return stored(banded.join(shared, "band").select("node", "k", "band", weight.alias("weight")), "bucket_members")
 
 
-def _starts(banded: DataFrame, sketches: DataFrame, found: None, similarity: float) -> DataFrame:
-    """Every member of a bucket of the first bands with the smallest id of the bucket."""
+def _pairs(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _starts(banded: DataFrame, sets: DataFrame, found: None, similarity: float) -> DataFrame:
+    """Every member of a bucket of the first bands with the bucket's centre, its member of greatest weight."""
     banded = banded.where(F.col("k") < FIRST_BANDS)
-    buckets = stored(banded.groupBy("band").agg(F.min("node").alias("a")), "buckets")
-    return banded.join(buckets, "band").select("a", F.col("node").alias("b")).where("a < b").distinct()
+    centres = stored(banded.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("top"))
+                     .select("band", F.col("top.node").alias("centre")), "centres")
+    return banded.join(centres, "band").where("centre != node").select(*_pairs("centre", "node")).distinct()
 
 
-def _outsiders(banded: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All bucket members with their components, and those outside the bucket's smallest component."""
+def _mixed_buckets(banded: DataFrame, found: DataFrame) -> DataFrame:
+    """node, component, centre and main, the centre's component, for all members of buckets with several components."""
     placed = stored(banded.join(found, "node", "left")
-                    .select("node", "band", F.coalesce("component", "node").alias("component")), "placed")
-    mixed = stored(placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-                   .where("main < other").select(F.col("band").alias("mixed"), "main"), "mixed_buckets")
-    outside = placed.join(mixed, (F.col("band") == F.col("mixed")) & (F.col("component") != F.col("main")))
-    return placed, outside.select("band", "node", "component", "main")
-
-
-def _between(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
-    """The first document of a bucket's smallest component with every member outside that component."""
-    _, outside = _outsiders(banded, found)
-    return outside.select(F.col("main").alias("a"), F.col("node").alias("b")).distinct()
-
-
-def _rest(banded: DataFrame, sketches: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
-    """All likely pairs of one bucket that are still in different components."""
-    placed, outside = _outsiders(banded, found)
-    outside = stored(outside.join(sketches, "node"), "outsiders")
-    left = outside.select("band", F.col("node").alias("a"), F.col("component").alias("a_component"),
-                          F.col("sketch").alias("a_sketch"), F.col("samples").alias("a_samples"))
-    # Sketches are attached only to members of buckets that have outsiders.
-    members = placed.withColumnRenamed("band", "b_band").join(
-        stored(outside.select(F.col("band").alias("b_band")).distinct(), "open_buckets"), "b_band", "left_semi")
-    right = members.join(sketches, "node").select(
-        F.col("node").alias("b"), F.col("component").alias("b_component"), F.col("sketch").alias("b_sketch"),
-        F.col("samples").alias("b_samples"), "b_band")
-    apart = (F.col("band") == F.col("b_band")) & (F.col("a_component") != F.col("b_component")) & _near(similarity)
-    return left.join(right, apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                    .select("node", "band", "weight", F.coalesce("component", "node").alias("component")), "placed")
+    mixed = stored(placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                              F.max(F.struct("weight", "node", "component")).alias("top"))
+                   .where("least < most").select("band", F.col("top.node").alias("centre"), F.col("top.component").alias("main")), "mixed_buckets")
+    return placed.join(mixed, "band").select("node", "component", "centre", "main")
+
+
+def _between(banded: DataFrame, sets: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """The centre of every bucket with the members outside its component."""
+    return _mixed_buckets(banded, found).where("component != main").select(*_pairs("centre", "node")).distinct()
+
+
+def _rest(banded: DataFrame, sets: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """Documents outside the component of a bucket's centre with those of other components that can reach the similarity.
+
+    Every set is put in one order, rarest shingles first. Two sets have at most as many shingles in common as either
+    has left from the first common one on, so that one must come early in both, the earlier the longer the other set is.
+    Documents therefore meet by an early shingle and by length, and no pair at the similarity is lost. Members
+    of a large group that share only its common text hardly ever meet: their own shingles come first."""
+    percent = round(100 * similarity)
+    members = stored(_mixed_buckets(banded, found).groupBy("node")
+                     .agg(F.min("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside")), "open_members")
+    members = stored(sets.join(members, "node").withColumn("n", F.size("items")), "open_sets")
+    items = members.select("node", "component", "outside", "n", F.explode("items").alias("item"))
+    shared = stored(items.groupBy("item").agg(F.count(F.lit(1)).alias("found_in")).where("found_in > 1"), "shared_shingles")
+    ordered = (items.join(shared, "item").groupBy("node", "component", "outside", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("found_in", "item"))).alias("shared")))
+    # Shingles of one document only come first and meet nothing.
+    alone = F.col("n") - F.size("shared")
+    least = F.ceil(percent * F.col("n") / 100)
+    early = F.slice("shared", 1, F.greatest(F.col("n") - least - alone + 1, F.lit(0)).cast("int"))
+    left = F.col("n") - F.col("alone") - F.col("k")
+    early = stored(ordered.select("node", "component", "outside", "n", alone.alias("alone"), F.posexplode(early).alias("k", "shingle"))
+                   .select("node", "component", "outside", "n", F.col("shingle.item").alias("item"),
+                           (F.floor((100 + percent) * left / percent) - F.col("n")).alias("longest")), "early_shingles")
+
+    def length_class(n: Column) -> Column:
+        return F.floor(25 * F.log(n))
+
+    mine = early.where("outside").select("item", *[F.col(c).alias(f"a_{c}") for c in ("node", "component", "n", "longest")],
+                                         F.explode(F.sequence(length_class(least), length_class(F.col("longest")))).alias("length"))
+    other = early.select("item", *[F.col(c).alias(f"b_{c}") for c in ("node", "component", "n", "longest")],
+                         length_class(F.col("n")).alias("length"))
+    return (mine.join(other, ["item", "length"])
+            .where("a_component != b_component and a_n <= b_longest and b_n <= a_longest")
+            .select(*_pairs("a_node", "b_node")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
