@@ -9,6 +9,7 @@ from fleetmeter import schema as S
 from fleetmeter.functions.columns import MS_PER_HOUR
 from fleetmeter.functions.rows import keep_rows
 from fleetmeter.operators.arrivals import late_arrivals as _late_arrivals
+from fleetmeter.operators.drift import topic_schemas
 from fleetmeter.operators.history import HourlyHistory
 from fleetmeter.session import job_dir
 from fleetmeter.sources.lake import materialize
@@ -33,6 +34,10 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return _late_arrivals(conform(_messages(spark, root)))
 
 
+def topic_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return topic_schemas(_messages(spark, root))
+
+
 def hourly_history_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Takes the topic's messages into the hourly history, one load per hour of publication, and lists
     what each load changed."""
