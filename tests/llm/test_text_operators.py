@@ -31,11 +31,8 @@ def edited(text: str, changes: int) -> str:
     return " ".join(words)
 
 
-def test_near_duplicates_match_brute_force(documents):
-    base = prose(120)
-    texts = [base] * 5 + [edited(base, k % 4) for k in range(60)] + [prose(RNG.randint(1, 60)) for _ in range(60)]
-    texts += [None, "", " \n\t", "One two", "one  TWO", base.upper(), "word " * 50_000, "word " * 40_000]
-    rows = list(enumerate(texts)) + [(0, base), (None, base)]
+def compared_by_hand(rows):
+    """Shingle sets and components by doc_id, from comparing every pair."""
     sets = {}
     for k, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -49,6 +46,15 @@ def test_near_duplicates_match_brute_force(documents):
                 both = len(sets[a] & sets[b])
                 if both and component[a] > component[b] and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
                     component[a], changed = component[b], True
+    return sets, component
+
+
+def test_near_duplicates_match_brute_force(documents):
+    base = prose(120)
+    texts = [base] * 5 + [edited(base, k % 4) for k in range(60)] + [prose(RNG.randint(1, 60)) for _ in range(60)]
+    texts += [None, "", " \n\t", "One two", "one  TWO", base.upper(), "word " * 50_000, "word " * 40_000]
+    rows = list(enumerate(texts)) + [(0, base), (None, base)]
+    sets, component = compared_by_hand(rows)
     found = near_duplicates(documents(rows)).collect()
     assert len(found) == len(rows)
     for r in found:
@@ -245,3 +251,14 @@ def test_pipeline_stages_take_odd_rows(spark, documents):
 def test_documents_without_any_language_stay(spark, documents):
     table = documents([(k, prose(20)) for k in range(20)])
     assert corpus_pipeline.known_languages(spark, table, "").count() == 20
+
+
+def test_near_copies_that_link_apart_from_their_original(documents):
+    base = prose(150)
+    far = [edited(base, 4 + k % 9) for k in range(90)]
+    texts = far + [edited(t, 1 + k % 4) for k, t in enumerate(far[::3])] + [" ".join(t.split()[:125]) for t in far[::5]] + [base]
+    rows = list(enumerate(texts))
+    _, component = compared_by_hand(rows)
+    sizes = Counter(component.values())
+    assert max(sizes.values()) > 20 and sum(n > 1 for n in sizes.values()) > 5 and sum(n == 1 for n in sizes.values()) > 5
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(rows)).collect()} == component
