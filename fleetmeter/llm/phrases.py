@@ -112,7 +112,8 @@ class _Phrases:
         self.left = np.repeat(lengths, lengths) - place
         self.owned = place < batch.column("starts").to_numpy()[self.rows]
         self.copies = batch.column("copies").to_numpy()[self.rows]
-        self.salt = _word_hashes(self.languages)[0][self.rows]
+        # Not the hash that words have, as a language may be called like a word.
+        self.salt = _word_hashes(self.languages)[0][self.rows] * _MULTIPLIER
 
     def of(self, length: int) -> np.ndarray:
         """Hash of the phrase at each word, apart for every language and length."""

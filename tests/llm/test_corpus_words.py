@@ -78,6 +78,12 @@ def test_counts_hold_for_other_lengths(documents):
     assert {(r["phrase"], r["f"]) for r in counts.collect()} == {("a", 9), ("b", 9), ("a b", 9), ("b a", 6)}
 
 
+def test_words_that_name_languages_are_counted_apart(documents):
+    counts, _ = phrase_counts(documents([(1, "es es en", "en"), (2, "en en en en es", "es"), (3, "en es", None)]).coalesce(1), longest=2, min_count=1)
+    assert {(r["lang"], r["phrase"], r["f"]) for r in counts.where("words = 1").collect()} == {
+        ("en", "es", 2), ("en", "en", 1), ("es", "en", 4), ("es", "es", 1), ("und", "en", 1), ("und", "es", 1)}
+
+
 # -- benchmark passages -----------------------------------------------------------------------
 
 def plain_words(text):
