@@ -1,48 +1,37 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-Texts repeat themselves, so they are first parsed into a dictionary of distinct chunks with the number
-of their occurrences. Chunks begin and end where the next words have a certain hash, hence at the same
-places in every copy of a passage, and overlap by one word less than the longest phrase. A phrase
-belongs to the chunk in which it starts before that overlap, so it is counted once, inside distinct
-chunks only, times their occurrences.
-
 Phrases of one and two words are counted first, as 64-bit hashes. A longer phrase can only be frequent
 if all pairs of words in it are; a bitmap of the frequent ones leaves out most others before they are
-shuffled. The bitmap may let through some that are rare. A last pass counts the words themselves of
-what is left, and drops those."""
+shuffled. Hashes travel sorted, in packed ranges, so a range is merged with few steps for each hash.
+Every frequent hash keeps one block of texts in which it was seen. A last pass looks up the words of a
+phrase in that block only, also by a bitmap; a join with the hashes drops what the bitmaps let through
+in error."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.tables import slices, stored
 
-#: Lower-case letters, a line end for whatever ends a phrase, a space for a tab; all else stays.
-_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-#: One in so many positions starts a chunk.
-SPACING = 16
+#: Lower-case letters, a full stop for whatever ends a phrase, a space for a tab; all else stays.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9 + b" ")
 #: Bits of the bitmap for each frequent phrase, and bits it has at most (128 MB).
 BITS_PER_PHRASE, MOST_BITS = 16, 2**30
-#: Phrases that a task gathers before it adds up equal ones.
-GATHERED = 2_000_000
+#: Phrases that a task gathers before it adds up equal ones, and phrases whose words it gives out at once.
+GATHERED, GIVEN = 4_000_000, 100_000
+#: Ranges of hashes that are merged apart, a power of two.
+RANGES = 1024
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _word_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Hash and number of every word, and the distinct words by number."""
-    coded = words.dictionary_encode()
-    distinct, numbers = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[numbers], numbers, distinct
-
-
 def _phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the phrases of `length` words that start at each word; the last ones are cut short."""
     phrases = hashes.copy()
@@ -51,98 +40,71 @@ def _phrase_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return phrases
 
 
-def chunks(words: list[bytes], pieces: np.ndarray, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and number of words before the overlap of every chunk. `words` holds the pieces of
-    text in a row, `pieces` their numbers of words."""
-    ends = np.repeat(np.cumsum(pieces), pieces)
-    at = np.arange(len(words))
-    begins = (_phrase_hashes(_word_hashes(pa.array(words, pa.binary()))[0], overlap) % np.uint64(SPACING) == 0) & (at + overlap <= ends)
-    begins[np.cumsum(pieces) - pieces] = True
-    first = np.flatnonzero(begins)
-    following = np.append(first[1:], len(words))
-    end = np.minimum(following + overlap, ends[first])
-    return first, end, np.minimum(following, ends[first]) - first
-
-
-def _parse(longest: int) -> Callable:
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, pieces, languages = [], [], []
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for piece in (text or b"").translate(_PLAIN).split(b"\n"):
-                    found = piece.split()
-                    if found:
-                        words += found
-                        pieces.append(len(found))
-                        languages.append(lang)
-            if not words:
-                continue
-            pieces = np.array(pieces)
-            first, end, starts = chunks(words, pieces, longest - 1)
-            piece = np.searchsorted(np.cumsum(pieces), first, side="right")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(languages, pa.string()).take(pa.array(piece)),
-                 pa.array([b" ".join(words[s:e]) for s, e in zip(first.tolist(), end.tolist())], pa.binary()), pa.array(starts, pa.int32())],
-                names=["lang", "chunk", "starts"])
-    return parse
-
-
-def _joined(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `size` bytes, in which more phrases repeat."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= size:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
 class _Phrases:
-    """The words of a batch of dictionary rows, and the hashes of the phrases that belong to them."""
+    """The words of a batch of texts in a row, each piece of text followed by a full stop, and the
+    hashes of their phrases."""
 
     def __init__(self, batch: pa.RecordBatch):
-        split = pc.split_pattern(batch.column("chunk"), b" ")
-        lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
-        self.hashes, self.numbers, self.words = _word_hashes(split.flatten())
-        self.languages = batch.column("lang")
-        self.rows = np.repeat(np.arange(len(lengths)), lengths)
-        place = np.arange(len(self.rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        self.left = np.repeat(lengths, lengths) - place
-        self.owned = place < batch.column("starts").to_numpy()[self.rows]
-        self.copies = batch.column("copies").to_numpy()[self.rows]
-        # Not the hash that words have, as a language may be called like a word.
-        self.salt = _word_hashes(self.languages)[0][self.rows] * _MULTIPLIER
+        self.languages = batch.column("lang").to_pylist()
+        words, lengths = [], []
+        for text in batch.column("text").to_pylist():
+            found = ((text or b"").translate(_PLAIN) + b".").replace(b".", b" . ").split()
+            words += found
+            lengths.append(len(found))
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        self.words, self.numbers = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))[self.numbers]
+        self.texts = np.repeat(np.arange(len(lengths)), lengths)
+        # Another seed than that of words, as a language may be called like a word.
+        self.salt = np.array([xxhash.xxh3_64_intdigest(lang, seed=1) for lang in self.languages], np.uint64)[self.texts]
+        stops = np.flatnonzero(self.numbers == self.words.index(b"."))
+        self.left = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(words))
 
     def of(self, length: int) -> np.ndarray:
         """Hash of the phrase at each word, apart for every language and length."""
         return (_phrase_hashes(self.hashes, length) ^ self.salt) * _MULTIPLIER + np.uint64(length)
 
     def places(self, length: int) -> np.ndarray:
-        return self.owned & (self.left >= length)
+        return self.left >= length
 
 
-def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, and the sum of its values."""
-    if not len(keys):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
-    return order[first], np.add.reduceat(values[order], first)
+def _in_block(keys: np.ndarray, blocks: np.ndarray | int) -> np.ndarray:
+    """Hashes of phrases together with the blocks of texts that they are in."""
+    return keys ^ (np.atleast_1d(blocks).astype(np.uint64) + np.uint64(1)) * _MULTIPLIER
 
 
-def _count_hashes(lengths: range, known: int, frequent: Callable[[np.ndarray], np.ndarray] | None) -> Callable:
-    """Counts phrases of these `lengths` by hash; all phrases of `known` words in them must pass `frequent`."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, waiting = [], 0
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Small batches of texts of one block each."""
+    for batch in slices(batches):
+        blocks = batch.column("block").to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for start, end in zip(bounds, bounds[1:]):
+            yield int(blocks[start]), batch.slice(start, end - start)
 
-        def added_up() -> pa.RecordBatch:
-            keys, copies = (np.concatenate(c) for c in zip(*gathered, (np.empty(0, np.uint64), np.empty(0, np.int64))))
-            place, f = _sums(keys, copies)
-            return pa.RecordBatch.from_arrays([pa.array(keys[place].view(np.int64)), pa.array(f, pa.int64())], names=["hash", "f"])
 
-        for batch in _joined(batches):
+def _count_hashes(lengths: range, known: int, frequent: Callable[[np.ndarray], np.ndarray] | None) -> Callable:
+    """Counts phrases of these `lengths` by hash; all phrases of `known` words in them must pass `frequent`.
+    A row holds the sorted hashes of one range in one block, and their counts."""
+    def added_up(gathered: list[np.ndarray], block: int) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(gathered))
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        counts, keys = np.diff(first, append=len(keys)).astype(np.int32), keys[first]
+        starts = np.searchsorted(keys, np.arange(RANGES, dtype=np.uint64) * np.uint64(2**64 // RANGES))
+        ends = np.append(starts[1:], len(keys))
+        ranges = np.flatnonzero(ends > starts)
+        bounds = list(zip(starts[ranges].tolist(), ends[ranges].tolist()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ranges, pa.int32()), pa.array(np.full(len(ranges), block), pa.int32()),
+             pa.array([keys[s:e].tobytes() for s, e in bounds], pa.binary()),
+             pa.array([counts[s:e].tobytes() for s, e in bounds], pa.binary())], names=["range", "block", "hashes", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, waiting, current = [], 0, None
+        for block, batch in _by_block(batches):
+            if gathered and (waiting > GATHERED or block != current):
+                yield added_up(gathered, current)
+                gathered, waiting = [], 0
+            current = block
             phrases = _Phrases(batch)
             passes = frequent(phrases.of(known)) if frequent else None
             for length in lengths:
@@ -150,30 +112,62 @@ def _count_hashes(lengths: range, known: int, frequent: Callable[[np.ndarray], n
                 if frequent:
                     for shift in range(length - known + 1):
                         at = at[passes[at + shift]]
-                gathered.append((phrases.of(length)[at], phrases.copies[at]))
+                gathered.append(phrases.of(length)[at])
                 waiting += len(at)
-            if waiting > GATHERED:
-                yield added_up()
-                gathered, waiting = [], 0
-        yield added_up()
+        if gathered:
+            yield added_up(gathered, current)
     return count
 
 
-def _count_words(longest: int, frequent: Callable[[np.ndarray], np.ndarray]) -> Callable:
-    """Counts the phrases whose hashes pass `frequent`."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _joined(batches):
+def _merge(min_count: int) -> Callable[[pa.Table], pa.Table]:
+    """The hashes of one range that occur `min_count` times or more, also together with a block that has them."""
+    def merge(rows: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (("hashes", np.uint64), ("counts", np.int32)))
+        order = np.argsort(keys, kind="stable")
+        ordered = keys[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        f = np.add.reduceat(counts[order].astype(np.int64), first)
+        often = f >= min_count
+        place = order[first[often]]
+        ends = np.cumsum([len(hashes) // 8 for hashes in rows.column("hashes").to_pylist()])
+        blocks = rows.column("block").to_numpy()[np.searchsorted(ends, place, side="right")]
+        return pa.table({"hash": keys[place].view(np.int64), "f": f[often], "placed": _in_block(keys[place], blocks).view(np.int64)})
+    return merge
+
+
+def _find_words(longest: int, frequent: Callable[[np.ndarray], np.ndarray], placed: Callable[[np.ndarray], np.ndarray]) -> Callable:
+    """The words of phrases whose hashes pass `frequent`, in blocks where they pass `placed`. Rows of no
+    words hold numbers of words of a language, `n`."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, found, sizes = set(), [], Counter()
+
+        def rows() -> pa.RecordBatch:
+            columns = zip(*found)
+            return pa.RecordBatch.from_arrays([pa.array(next(columns), kind) for kind in (pa.int64(), pa.string(), pa.binary(), pa.int32(), pa.int64())],
+                                              names=["hash", "lang", "phrase", "words", "n"])
+
+        for block, batch in _by_block(batches):
             phrases = _Phrases(batch)
+            for lang, n in zip(phrases.languages, np.bincount(phrases.texts[phrases.places(1)], minlength=len(phrases.languages)).tolist()):
+                sizes[lang] += n
             for length in range(1, longest + 1):
                 keys = phrases.of(length)
-                at = np.flatnonzero(phrases.places(length) & frequent(keys))
-                place, f = _sums(keys[at], phrases.copies[at])
-                at = at[place]
-                words = [list(map(phrases.words.__getitem__, phrases.numbers[at + k].tolist())) for k in range(length)]
-                yield pa.RecordBatch.from_arrays(
-                    [phrases.languages.take(pa.array(phrases.rows[at])), pa.array(map(b" ".join, zip(*words)), pa.binary()),
-                     pa.array(np.full(len(at), length), pa.int32()), pa.array(f, pa.int64())], names=["lang", "phrase", "words", "f"])
-    return count
+                at = np.flatnonzero(phrases.places(length) & placed(_in_block(keys, block)))
+                at = at[frequent(keys[at])]
+                for key, start in zip(keys[at].view(np.int64).tolist(), at.tolist()):
+                    if key not in seen:
+                        seen.add(key)
+                        words = [phrases.words[n] for n in phrases.numbers[start : start + length].tolist()]
+                        found.append((key, phrases.languages[phrases.texts[start]], b" ".join(words), length, 0))
+            if len(found) > GIVEN:
+                yield rows()
+                found = []
+            if len(seen) > 10 * GIVEN:
+                seen = set()
+        found += [(0, lang, b"", 0, n) for lang, n in sizes.items() if n]
+        if found:
+            yield rows()
+    return find
 
 
 def _membership(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -200,21 +194,21 @@ def phrase_counts(docs: DataFrame, longest: int = 4, min_count: int = 30) -> tup
     """Occurrences of all phrases of up to `longest` words (2 at least) that occur `min_count` times or
     more in a language: (lang, phrase, words, f), and each language's number of words: (lang, n).
 
-    Equal phrases are added up by 64-bit hash within a batch of chunks, by their words between batches."""
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    parsed = texts.mapInArrow(_parse(longest), "lang string, chunk binary, starts int")
-    dictionary = stored(parsed.groupBy("lang", "chunk", "starts").agg(F.count(F.lit(1)).alias("copies")), "chunks")
+    Equal phrases are added up by 64-bit hash."""
+    texts = stored(docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"),
+                               F.spark_partition_id().alias("block")), "texts")
     often, frequent, known = None, None, 1
     while known < longest:
         lengths = range(1 if frequent is None else known + 1, min(2 * known, longest) + 1)
-        counted = dictionary.mapInArrow(_count_hashes(lengths, known, frequent), "hash long, f long")
-        level = stored(counted.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count).select("hash"), "frequent_hashes")
+        counted = texts.mapInArrow(_count_hashes(lengths, known, frequent), "range int, block int, hashes binary, counts binary")
+        level = stored(counted.groupBy("range").applyInArrow(_merge(min_count), "hash long, f long, placed long"), "frequent_hashes")
         often = level if often is None else often.unionByName(level)
-        frequent, known = _membership(often), 2 * known
-    counted = dictionary.mapInArrow(_count_words(longest, frequent), "lang string, phrase binary, words int, f long")
-    counts = stored(counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
-                    .withColumn("phrase", F.col("phrase").cast("string")), "phrases")
-    return counts, dictionary.groupBy("lang").agg(F.sum(F.col("starts") * F.col("copies")).alias("n"))
+        frequent, known = _membership(often.select("hash")), 2 * known
+    placed = _membership(often.select(F.col("placed").alias("hash")))
+    found = stored(texts.mapInArrow(_find_words(longest, frequent, placed), "hash long, lang string, phrase binary, words int, n long"), "found_words")
+    phrases = found.where("words > 0").select("hash", "lang", F.col("phrase").cast("string").alias("phrase"), "words").distinct()
+    counts = stored(phrases.join(often.select("hash", "f"), "hash").select("lang", "phrase", "words", "f"), "phrases")
+    return counts, found.where("words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _part(words: Column, start: Column | int, length: Column | int) -> Column:

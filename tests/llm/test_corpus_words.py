@@ -84,6 +84,13 @@ def test_words_that_name_languages_are_counted_apart(documents):
         ("en", "es", 2), ("en", "en", 1), ("es", "en", 4), ("es", "es", 1), ("und", "en", 1), ("und", "es", 1)}
 
 
+def test_phrases_of_many_partitions_come_once(documents):
+    counts, sizes = phrase_counts(documents([(k, "a b c d. A b", "en") for k in range(40)]).repartition(7), min_count=40)
+    assert sorted((r["phrase"], r["f"]) for r in counts.collect()) == [
+        ("a", 80), ("a b", 80), ("a b c", 40), ("a b c d", 40), ("b", 80), ("b c", 40), ("b c d", 40), ("c", 40), ("c d", 40), ("d", 40)]
+    assert [tuple(r) for r in sizes.collect()] == [("en", 240)]
+
+
 # -- benchmark passages -----------------------------------------------------------------------
 
 def plain_words(text):
