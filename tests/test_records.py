@@ -10,7 +10,7 @@ import math
 from pyspark.sql import functions as F
 
 from fleetmeter import schema as S
-from fleetmeter.operators.windows import counter_decreases, reset_aware_deltas
+from fleetmeter.operators.windows import COUNTERS, counter_decreases, reset_aware_deltas, window_metrics
 from fleetmeter.plans import fleet, monitor, records
 from fleetmeter.sources.tables import read_table
 
@@ -105,3 +105,14 @@ def test_ttft_p95_rank_error(spark):
 def test_backfill_returns_remediation_rows(spark):
     root = data_dir("sf0.001")
     assert monitor.fleet_monitor_backfill(spark, root).count() == monitor.remediation_actions(spark, root).count()
+
+
+def _wide_telemetry(spark, parts):
+    """Telemetry of six series over a few hours, in `parts` partitions."""
+    values = {"deployment_id": F.col("id") % 2, "gpu_uuid": F.col("id") % 3, "ts": F.col("id") * 5000}
+    return spark.range(0, 4000, 1, parts).select(*[
+        values.get(f.name, F.col("id") if f.name in COUNTERS else F.lit(1)).cast(f.dataType).alias(f.name) for f in S.TELEMETRY_SCHEMA.fields])
+
+
+def test_windows_spread_with_the_input(spark):
+    assert [window_metrics(_wide_telemetry(spark, parts)).rdd.getNumPartitions() for parts in (2, 6)] == [32, 96]
