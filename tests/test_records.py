@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetmeter import schema as S
 from fleetmeter.operators.windows import COUNTERS, counter_decreases, reset_aware_deltas, window_metrics
 from fleetmeter.plans import fleet, monitor, records
+from fleetmeter.sources.lake import write_lake
 from fleetmeter.sources.tables import read_table
 
 from comparing import _close, _norm, _sort_key, data_dir
@@ -107,6 +108,13 @@ def test_backfill_returns_remediation_rows(spark):
     assert monitor.fleet_monitor_backfill(spark, root).count() == monitor.remediation_actions(spark, root).count()
 
 
+def test_lake_files_are_compressed(spark, tmp_path):
+    rows = spark.range(2500).select(F.lit("d").alias("deployment_id"), (F.col("id") + 1_700_000_000).alias("s")).coalesce(1)
+    assert write_lake(rows, str(tmp_path / "lake"), F.col("s")).count() == 2500
+    files = [f for f in tmp_path.glob("lake/*/*/*") if f.name.startswith("part-")]
+    assert len(files) == 3 and all(f.name.endswith(".json.gz") for f in files)
+
+
 def _wide_telemetry(spark, parts):
     """Telemetry of six series over a few hours, in `parts` partitions."""
     values = {"deployment_id": F.col("id") % 2, "gpu_uuid": F.col("id") % 3, "ts": F.col("id") * 5000}
