@@ -124,3 +124,7 @@ def _wide_telemetry(spark, parts):
 
 def test_windows_spread_with_the_input(spark):
     assert [window_metrics(_wide_telemetry(spark, parts)).rdd.getNumPartitions() for parts in (2, 6)] == [32, 96]
+
+
+def test_counter_decreases_spread_with_the_input(spark):
+    assert [counter_decreases(_wide_telemetry(spark, parts)).rdd.getNumPartitions() for parts in (2, 6)] == [32, 96]
