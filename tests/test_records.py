@@ -10,7 +10,7 @@ import math
 from pyspark.sql import functions as F
 
 from fleetmeter import schema as S
-from fleetmeter.operators.windows import COUNTERS, counter_decreases, reset_aware_deltas, window_metrics
+from fleetmeter.operators.windows import COUNTERS, counter_decreases, reset_aware_deltas, window_metrics, with_previous
 from fleetmeter.plans import fleet, monitor, records
 from fleetmeter.sources.lake import write_lake
 from fleetmeter.sources.tables import read_table
@@ -128,3 +128,7 @@ def test_windows_spread_with_the_input(spark):
 
 def test_counter_decreases_spread_with_the_input(spark):
     assert [counter_decreases(_wide_telemetry(spark, parts)).rdd.getNumPartitions() for parts in (2, 6)] == [32, 96]
+
+
+def test_previous_counters_spread_with_the_input(spark):
+    assert [with_previous(_wide_telemetry(spark, parts), S.SERIES_KEY).rdd.getNumPartitions() for parts in (2, 6)] == [32, 96]
