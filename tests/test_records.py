@@ -132,3 +132,14 @@ def test_counter_decreases_spread_with_the_input(spark):
 
 def test_previous_counters_spread_with_the_input(spark):
     assert [with_previous(_wide_telemetry(spark, parts), S.SERIES_KEY).rdd.getNumPartitions() for parts in (2, 6)] == [32, 96]
+
+
+def test_previous_counters_spread_a_dense_series(spark):
+    rows = spark.range(0, 7200, 1, 2).select(
+        *[(F.col("id") % 1).alias(k) for k in S.SERIES_KEY], (F.col("id") * 500).alias("ts"), *[F.col("id").alias(c) for c in COUNTERS])
+    found = with_previous(rows, S.SERIES_KEY).withColumn("part", F.spark_partition_id()).toPandas()
+    assert found["part"].value_counts().max() < 7200 / 4
+    found = found.sort_values("ts")
+    for c in COUNTERS:
+        assert found[f"previous_{c}"].isna().tolist() == [True] + [False] * 7199
+        assert found[f"previous_{c}"].tolist()[1:] == found[c].tolist()[:-1]
